@@ -37,6 +37,7 @@ SCALE_CONFIG = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,6 +64,9 @@ def build_session(
     return builder.getOrCreate()
 
 
+_RESOLVED_KEY = "recebiveis.work.dir"
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     value = sc.getConf().get("spark.checkpoint.dir", None)
@@ -85,6 +89,9 @@ def work_root(spark: SparkSession) -> str:
     checkpoint directory; on a cluster an unset value is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
+    remembered = spark.conf.get(_RESOLVED_KEY, None)
+    if remembered:
+        return remembered
     root = _configured_checkpoint_dir(spark)
     if not root:
         master = spark.sparkContext.master or ""
@@ -96,7 +103,9 @@ def work_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    spark.conf.set(_RESOLVED_KEY, root)
+    return root
 
 
 def table_path(spark: SparkSession, name: str) -> str:
