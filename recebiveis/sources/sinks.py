@@ -8,6 +8,7 @@ one (``DESAGIO``, ``VALOR OPERADO``, ``PRAZO MEDIO``).
 
 Text is written with white space and empty strings preserved: a TOTAL line's
 blank cells stay ``''`` and a manager spelled ``'LONDRINA '`` keeps its space.
+Nulls are written as ``\\N``, so they stay distinct from empty text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
 }
 
