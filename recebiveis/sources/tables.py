@@ -24,12 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(folder, name))
 
 
+def stream_location(folder: str, name: str) -> str:
+    """The table as a glob: the file stream source then accepts either a
+    single file or a folder of part files under the same name."""
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one source table as a file stream with its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(table_location(folder, name))
+    return reader.load(stream_location(folder, name))
 
 
 @dataclass(frozen=True)
