@@ -15,7 +15,8 @@ from recebiveis.operators.aggregate import partial_measures, totals_from_partial
 from recebiveis.operators.filters import ADMIN_GROUP, NO_GROUP
 from recebiveis.operators.joins import broadcast_if_small
 
-ZERO_MONEY = F.lit(0).cast("decimal(28,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def resolve_user_groups(requests: DataFrame, entitlements: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def totals_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
     return joined.select(
         "username",
         "user_group",
-        F.coalesce("total_desagio", ZERO_MONEY).alias("total_desagio"),
-        F.coalesce("total_valor_operado", ZERO_MONEY).alias("total_valor_operado"),
+        F.coalesce("total_desagio", _zero_money()).alias("total_desagio"),
+        F.coalesce("total_valor_operado", _zero_money()).alias("total_valor_operado"),
         F.coalesce("prazo_medio_geral", F.lit(0.0)).alias("prazo_medio_geral"),
     )
 
