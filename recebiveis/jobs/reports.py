@@ -166,3 +166,27 @@ SELECT g.grupo, d.* FROM {groups} g, LATERAL ({desk}) d
 
 
 REPORT_PER_GROUP_SQL = _per_group_sql()
+
+
+def _detail_export_sql() -> str:
+    from recebiveis.jobs.sql_fragments import brl_export_sql, short_date_sql
+
+    order = ", ".join(
+        f"{c} NULLS LAST" for c in ("cedente", "gerente", "etapa", "data", "prazo_medio", "valor_desagio", "valor_bruto")
+    )
+    return f"""
+WITH h AS (
+  SELECT *, row_number() OVER (ORDER BY {order}) AS linha
+  FROM ({WORKING_ROWS_SQL}) w WHERE data IS NOT NULL
+  ORDER BY linha LIMIT 20
+)
+SELECT CAST(linha AS INTEGER) AS linha, coalesce(cedente, '') AS cedente, coalesce(gerente, '') AS gerente,
+       coalesce(etapa, '') AS etapa, {short_date_sql('data')} AS data, {brl_export_sql('prazo_medio')} AS prazo_medio,
+       {brl_export_sql('valor_desagio')} AS valor_desagio, {brl_export_sql('valor_bruto')} AS valor_bruto
+FROM h
+UNION ALL
+SELECT CAST(count(*) + 1 AS INTEGER), 'TOTAL', '', '', '', '', '', '' FROM h HAVING count(*) > 0
+"""
+
+
+DETAIL_EXPORT_SQL = _detail_export_sql()
