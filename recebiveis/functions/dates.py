@@ -23,39 +23,33 @@ ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-5][0-9]):
 SLASH_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
-def _ts(year: Column, month: Column, day: Column, hour=None, minute=None, second=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        year,
-        month,
-        day,
-        F.coalesce(hour, zero) if hour is not None else zero,
-        F.coalesce(minute, zero) if minute is not None else zero,
-        F.coalesce(second, zero) if second is not None else zero,
-    )
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
 
 
 def parse_operation_date(text: Column) -> Column:
-    """Parse raw operation date text into ``TIMESTAMP_NTZ`` (null if unreadable)."""
-    iso = _ts(
-        _group(text, ISO_PATTERN, 1),
-        _group(text, ISO_PATTERN, 2),
-        _group(text, ISO_PATTERN, 3),
-        _group(text, ISO_PATTERN, 4),
-        _group(text, ISO_PATTERN, 5),
-        _group(text, ISO_PATTERN, 6),
+    """Parse raw operation date text into ``TIMESTAMP_NTZ`` (null if unreadable).
+
+    Each spelling is recognised by one anchored pattern; once it matches, the
+    fields sit at fixed offsets (ISO) or between the slashes, so they are
+    taken with ``substring`` and ``split`` rather than further regex passes.
+    """
+    zero = F.lit(0)
+    iso = F.try_make_timestamp_ntz(
+        _int(F.substring(text, 1, 4)),
+        _int(F.substring(text, 6, 2)),
+        _int(F.substring(text, 9, 2)),
+        F.coalesce(_int(F.substring(text, 12, 2)), zero),
+        F.coalesce(_int(F.substring(text, 15, 2)), zero),
+        F.coalesce(_int(F.substring(text, 18, 2)), zero),
     )
-    a = _group(text, SLASH_PATTERN, 1)
-    b = _group(text, SLASH_PATTERN, 2)
-    year = _group(text, SLASH_PATTERN, 3)
-    slash = F.coalesce(_ts(year, a, b), _ts(year, b, a))
+    parts = F.split(text, "/")
+    a, b, year = _int(parts[0]), _int(parts[1]), _int(parts[2])
+    month_first = F.try_make_timestamp_ntz(year, a, b, zero, zero, zero)
+    day_first = F.try_make_timestamp_ntz(year, b, a, zero, zero, zero)
     return (
         F.when(text.rlike(ISO_PATTERN), iso)
-        .when(text.rlike(SLASH_PATTERN), slash)
+        .when(text.rlike(SLASH_PATTERN), F.coalesce(month_first, day_first))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

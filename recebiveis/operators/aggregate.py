@@ -54,7 +54,14 @@ def partial_measures(rows: DataFrame, keys) -> DataFrame:
     """
     has_term = "prazo_medio" in rows.columns
     has_date = "data" in rows.columns
+    complete = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        complete = c if complete is None else complete & c
     aggs = [
+        # Computed as an aggregate so the line filter on it stays above the
+        # shuffle: lines and totals then share one scan and one exchange.
+        F.max(complete if complete is not None else F.lit(True)).alias("_complete"),
         F.count(F.lit(1)).alias("n_linhas"),
         F.sum("valor_desagio").alias("s_desagio"),
         F.sum("valor_bruto").alias("s_bruto"),
@@ -72,10 +79,7 @@ def partial_measures(rows: DataFrame, keys) -> DataFrame:
 
 def lines_from_partials(partials: DataFrame, keys) -> DataFrame:
     """Typed summary lines: keys without nulls, latest date, sums, plain mean."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
+    cond = F.col("_complete")
     cols = [F.col(k) for k in keys]
     if "data" in partials.columns:
         cols.append(F.col("data"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recebiveis.functions.dates import month_label
+from recebiveis.operators.lineage import materialize
 
 MIN_TREND_MONTHS = 3
 FORECAST_HORIZON = 3
@@ -67,6 +68,7 @@ def gross_value_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON) -> Da
         .groupBy("gerente", F.trunc(F.col("data"), "month").alias("mes_ini"))
         .agg(F.sum("valor_bruto").alias("valor"))
     )
+    monthly = materialize(monthly)
     spans = monthly.groupBy("gerente").agg(F.min("mes_ini").alias("_first"), F.max("mes_ini").alias("_last"))
     grid = spans.select(
         "gerente", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("mes_ini")
@@ -111,16 +113,21 @@ def operation_anomaly_flags(rows: DataFrame) -> DataFrame:
     ).withColumn("prazo", F.col("prazo_medio").cast("double")).withColumn("valor", F.col("valor_bruto").cast("double"))
     measures = ["taxa", "prazo", "valor"]
     keys = ["cedente", "etapa"]
-    medians = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.percentile_approx(m, 0.5, QUANTILE_ACCURACY).alias(f"_med_{m}") for m in measures],
+    # One row per client and stage each; computed once and shared.
+    medians = materialize(
+        base.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.percentile_approx(m, 0.5, QUANTILE_ACCURACY).alias(f"_med_{m}") for m in measures],
+        )
     )
     centred = base.join(medians, keys)
-    deviations = centred.groupBy(*keys).agg(
-        *[
-            F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, QUANTILE_ACCURACY).alias(f"_mad_{m}")
-            for m in measures
-        ]
+    deviations = materialize(
+        centred.groupBy(*keys).agg(
+            *[
+                F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, QUANTILE_ACCURACY).alias(f"_mad_{m}")
+                for m in measures
+            ]
+        )
     )
     scored = centred.join(deviations, keys)
     zs = {

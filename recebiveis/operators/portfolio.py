@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recebiveis.functions.dates import month_label
 from recebiveis.operators.aggregate import money_sum, plain_mean, weighted_term
 from recebiveis.operators.ranking import top_n_per_group
+from recebiveis.operators.lineage import materialize
 
 
 def desk_rows(rows: DataFrame, *also_not_null: str) -> DataFrame:
@@ -55,6 +56,7 @@ def monthly_change_by_manager(rows: DataFrame) -> DataFrame:
         .groupBy("gerente", F.trunc(F.col("data"), "month").alias("_m"))
         .agg(money_sum("valor_bruto").alias("valor_operado"))
     )
+    monthly = materialize(monthly)
     previous = monthly.select(
         "gerente",
         F.add_months(F.col("_m"), 1).alias("_m"),
@@ -76,6 +78,7 @@ def monthly_change_by_manager(rows: DataFrame) -> DataFrame:
 
 
 def _desk_share(detail: DataFrame, member: str) -> DataFrame:
+    detail = materialize(detail)
     per_desk = detail.groupBy("gerente").agg(
         F.sum("n_linhas").alias("_desk_n"), F.sum("valor_operado").alias("_desk_v")
     )

@@ -53,6 +53,24 @@ def coerce_dates(operations: DataFrame, column: str = "data", keep_text_as: str
     return operations.withColumn(column, parsed)
 
 
+# Largest alias map applied as a literal; a larger one is joined instead.
+MAX_ALIAS_LITERAL = 10_000
+
+
+def alias_map(aliases: DataFrame):
+    """The alias table as a map literal, or None when it exceeds the bound.
+
+    A literal keeps the dimension's size estimate intact (a join would
+    multiply it), so the planner can still choose to broadcast the dimension
+    or shuffle it, and the lookup costs one hash probe per row.
+    """
+    pairs = aliases.select("raw_name", "short_name").limit(MAX_ALIAS_LITERAL + 1).collect()
+    if len(pairs) > MAX_ALIAS_LITERAL:
+        return None
+    entries = [F.lit(v) for r in pairs for v in (r["raw_name"], r["short_name"])]
+    return F.create_map(*entries).cast("map<string,string>") if entries else F.lit(None).cast("map<string,string>")
+
+
 def normalize_managers(
     client_managers: DataFrame, aliases: DataFrame, keep_original_as: str | None = None
 ) -> DataFrame:
@@ -62,12 +80,17 @@ def normalize_managers(
     upper-cased; a miss keeps the original, untouched value and null stays
     null.  The map is applied once.
     """
+    keyed = client_managers
+    if keep_original_as:
+        keyed = keyed.withColumn(keep_original_as, F.col("gerente"))
+    key = canonical_upper(F.col("gerente"))
+    literal = alias_map(aliases)
+    if literal is not None:
+        return keyed.withColumn("gerente", F.coalesce(F.try_element_at(literal, key), F.col("gerente")))
     lookup = broadcast_if_small(
         aliases.select(F.col("raw_name").alias("_raw_name"), F.col("short_name").alias("_short_name"))
     )
-    keyed = client_managers.withColumn("_alias_key", canonical_upper(F.col("gerente")))
-    if keep_original_as:
-        keyed = keyed.withColumn(keep_original_as, F.col("gerente"))
+    keyed = keyed.withColumn("_alias_key", key)
     mapped = keyed.join(lookup, keyed["_alias_key"] == lookup["_raw_name"], "left")
     return mapped.withColumn("gerente", F.coalesce(F.col("_short_name"), F.col("gerente"))).drop(
         "_alias_key", "_raw_name", "_short_name"

@@ -47,6 +47,7 @@ from recebiveis.operators.formatting import (
     order_report,
 )
 from recebiveis.operators.joins import broadcast_if_small
+from recebiveis.operators.lineage import materialize
 from recebiveis.operators.prepare import REPORT_COLUMNS
 
 REPORT_TITLE = "Relatório de Comissionamento por Cedente"
@@ -61,11 +62,13 @@ def scoped_rows(rows: DataFrame, group: str | None = ADMIN_GROUP, filters: Repor
 
 
 def report_from_rows(rows: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
-    """Formatted lines plus TOTAL (with an ``is_total`` flag), from one aggregate."""
-    partials = partial_measures(rows, keys)
-    lines = format_summary(lines_from_partials(partials, keys), keys)
-    total = format_totals_line(totals_from_partials(partials), keys)
-    return append_totals_row(lines, total)
+    """Formatted lines plus TOTAL (with an ``is_total`` flag), from one aggregate.
+
+    The per-key partials keep null-key groups; the lines drop them and the
+    TOTAL re-aggregates all of them.  The partials (one row per key) are
+    computed once and checkpointed, so the rows are scanned and shuffled once.
+    """
+    return report_from_rows_partials(materialize(partial_measures(rows, keys)), keys)
 
 
 def commission_report(
@@ -158,7 +161,7 @@ def reports_for_groups(rows: DataFrame, groups: DataFrame | None = None, include
     """
     keys = list(SUMMARY_KEYS)
     flagged = rows.withColumn("_dated", F.col("data").isNotNull())
-    partials = partial_measures(flagged, keys + ["_dated"])
+    partials = materialize(partial_measures(flagged, keys + ["_dated"]))
     dated = partials.filter(F.col("_dated")).drop("_dated")
     lines = format_summary(lines_from_partials(dated, keys), keys)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recebiveis.operators.aggregate import partial_measures, totals_from_partials
 from recebiveis.operators.filters import ADMIN_GROUP, NO_GROUP
 from recebiveis.operators.joins import broadcast_if_small
+from recebiveis.operators.lineage import materialize
 
 def _zero_money():
     return F.lit(0).cast("decimal(28,2)")
@@ -44,7 +45,7 @@ def _scope_join(users: DataFrame, scoped: DataFrame, how: str) -> DataFrame:
 
 def totals_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Every user's scoped totals; rows are W with a date."""
-    partials = partial_measures(rows.filter(F.col("data").isNotNull()), ["gerente"])
+    partials = materialize(partial_measures(rows.filter(F.col("data").isNotNull()), ["gerente"]))
     per_desk = totals_from_partials(partials.filter(F.col("gerente").isNotNull()), ["gerente"]).select(
         F.lit(False).alias("_adm"), F.col("gerente").alias("_g"), "total_desagio", "total_valor_operado", "prazo_medio_geral"
     )
@@ -80,6 +81,7 @@ def facets_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
         .filter(F.col("value").isNotNull())
         .distinct()
     )
+    pairs = materialize(pairs)
     per_desk = pairs.filter(F.col("gerente").isNotNull()).select(
         F.lit(False).alias("_adm"), F.col("gerente").alias("_g"), "facet", "value"
     )
