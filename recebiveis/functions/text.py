@@ -32,3 +32,13 @@ def collapsed_upper(text: Column) -> Column:
 def digits_only(text: Column) -> Column:
     """Keep only the ASCII digits 0-9."""
     return F.regexp_replace(text, "[^0-9]", "")
+
+
+# Accented Latin letters used in Portuguese and their base letters, in order.
+ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
+UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
+
+
+def folded_upper(text: Column) -> Column:
+    """Like :func:`collapsed_upper`, with Portuguese accents removed."""
+    return F.translate(collapsed_upper(text), ACCENTED, UNACCENTED)

@@ -192,3 +192,27 @@ SELECT p.pedido_id,
        p.pedido_id IN (SELECT pedido_id FROM missing) AS selecao_inexistente
 FROM pedidos_relatorio p
 """
+
+
+def stage_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stage_spelling_variants(Sources(spark, folder).operations)
+
+
+def _stage_variants_sql() -> str:
+    from recebiveis.functions.text import ACCENTED, UNACCENTED
+
+    folded = (
+        f"translate(upper(regexp_replace(regexp_replace(etapa, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'), "
+        f"'{WHITE_SPACE_CLASS}+', ' ', 'g')), '{ACCENTED}', '{UNACCENTED}')"
+    )
+    return f"""
+WITH s AS (
+  SELECT etapa, {folded} AS forma, count(*) AS n_linhas,
+         CAST(coalesce(sum(valor_bruto), 0) AS DECIMAL(28,2)) AS valor_bruto
+  FROM fato_operacoes WHERE etapa IS NOT NULL GROUP BY etapa
+)
+SELECT etapa, forma, count(*) OVER (PARTITION BY forma) AS n_grafias, n_linhas, valor_bruto FROM s
+"""
+
+
+STAGE_SPELLING_VARIANTS_SQL = _stage_variants_sql()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recebiveis.functions.dates import parse_operation_date
 from recebiveis.functions.taxid import tax_id_kind, tax_id_valid
-from recebiveis.functions.text import canonical_upper, collapsed_upper, digits_only
+from recebiveis.functions.text import canonical_upper, collapsed_upper, digits_only, folded_upper
 from recebiveis.operators.aggregate import money_sum
 from recebiveis.operators.filters import ADMIN_GROUP, NO_GROUP
 from recebiveis.operators.joins import broadcast_if_small
@@ -206,3 +206,23 @@ def validate_report_requests(requests: DataFrame, entitlements: DataFrame, rows:
         "periodo_parcial",
         F.coalesce("_missing", F.lit(False)).alias("selecao_inexistente"),
     )
+
+
+def stage_spelling_variants(operations: DataFrame) -> DataFrame:
+    """Raw stage spellings that fold to the same stage.
+
+    Case, spacing and accents are folded (``'EM ANÁLISE'``, ``'Em Análise'``
+    and ``'EM ANALISE'`` are one stage).  Each raw spelling gets its folded
+    form, how many raw spellings share that form, and its rows and value, so
+    the split a report shows for one stage can be measured.
+    """
+    spellings = (
+        operations.filter(F.col("etapa").isNotNull())
+        .groupBy("etapa")
+        .agg(F.count(F.lit(1)).alias("n_linhas"), money_sum("valor_bruto").alias("valor_bruto"))
+        .withColumn("forma", folded_upper(F.col("etapa")))
+    )
+    shared = spellings.groupBy("forma").agg(F.count(F.lit(1)).alias("n_grafias"))
+    return spellings.join(shared, "forma").select(
+        "etapa", "forma", F.col("n_grafias").cast("bigint").alias("n_grafias"), "n_linhas", "valor_bruto"
+    )
