@@ -3,7 +3,10 @@
 Ids and names form a bipartite graph; entities are its connected
 components.  Each id starts labelled with itself; every round, each name
 takes the smallest label among its ids and each id the smallest label among
-its names.  Labels only decrease, so the loop stops when a round changes
+its names, and then jumps to its label's label (a label is always an id of
+the same component, so this only shortcuts paths, halving their length and
+bringing the number of rounds down to about the logarithm of the longest
+chain).  Labels only decrease, so the loop stops when a round changes
 nothing - exactly when every component carries its smallest id.  Each
 round's labels are checkpointed to the shared checkpoint folder, which cuts
 the lineage and lets a lost executor be replaced without replaying earlier
@@ -39,9 +42,13 @@ def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         by_name = edges.join(labels, "id").groupBy("nome").agg(F.min("label").alias("m"))
         by_id = edges.join(by_name, "nome").groupBy("id").agg(F.min("m").alias("m"))
+        stepped = labels.join(by_id, "id", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+        )
+        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
         updated = (
-            labels.join(by_id, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
+            stepped.join(hop, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").filter(

@@ -43,20 +43,32 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_published(df: DataFrame, path: str, partition_column: str, folder_column: str = "pasta") -> None:
+def write_published(
+    df: DataFrame,
+    path: str,
+    partition_column: str,
+    order_columns=(),
+    sort_only=(),
+    folder_column: str = "pasta",
+) -> None:
     """Write ``df`` as ``;``-separated text, one folder per value of ``partition_column``.
 
-    The folder name is a copy of the value; the value itself stays in the
-    file, so names with spaces or symbols come back exactly.  Only the
-    folders being written are replaced.
+    Rows are range-partitioned on the folder and ``order_columns``, so a large
+    group is spread over several tasks and files while small groups share
+    one, and each folder's files hold their rows in that order.  Columns in
+    ``sort_only`` order the rows but are not written.  The folder name is a
+    copy of the value; the value itself stays in the file, so names with
+    spaces or symbols come back exactly.  Only the folders being written are
+    replaced.
     """
+    written = [c for c in df.columns if c not in sort_only]
     headers = header_names(df)
-    renamed = df.select(*[F.col(c).alias(headers[c]) for c in df.columns]).withColumn(
-        folder_column, F.col(headers[partition_column])
-    )
+    staged = df.withColumn(folder_column, F.col(partition_column))
+    order = [folder_column, *order_columns]
+    ordered = staged.repartitionByRange(*order).sortWithinPartitions(*order)
+    renamed = ordered.select(*[F.col(c).alias(headers[c]) for c in written], folder_column)
     (
-        renamed.repartition(folder_column)
-        .write.mode("overwrite")
+        renamed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
         .partitionBy(folder_column)
