@@ -190,3 +190,29 @@ SELECT CAST(count(*) + 1 AS INTEGER), 'TOTAL', '', '', '', '', '', '' FROM h HAV
 
 
 DETAIL_EXPORT_SQL = _detail_export_sql()
+
+
+def report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the admin report and its export body as ``;``-separated text.
+
+    Both are written with their display headers into a fresh folder; the
+    report is returned as read back from the written text, so the result is
+    the written dataset itself.
+    """
+    from recebiveis.operators.formatting import MEASURE_LABELS
+    from recebiveis.sources.sinks import read_published, write_published
+
+    rows = load_working_rows(spark, folder)
+    base = new_run_path(spark, "report_sink")
+    report = plans.report_from_rows(plans.scoped_rows(rows)).withColumn("grupo", F.lit(ADMIN_GROUP))
+    write_published(
+        report, f"{base}/report", "grupo", order_columns=("is_total", "cedente", "gerente", "etapa"), sort_only=("is_total",)
+    )
+    export = plans.detail_export(rows).withColumn("grupo", F.lit(ADMIN_GROUP))
+    write_published(export, f"{base}/export", "grupo", order_columns=("linha",))
+    return read_published(
+        spark, f"{base}/report", list(REPORT_OUTPUT), MEASURE_LABELS, written=[*REPORT_OUTPUT, "grupo"]
+    )
+
+
+REPORT_SINK_SQL = COMMISSION_REPORT_SQL

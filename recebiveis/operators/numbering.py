@@ -1,9 +1,11 @@
 """Distributed 1-based numbering of rows in a total order.
 
 A window ``row_number()`` with no partition moves every row into one task.
-Instead the rows are range-partitioned and sorted, numbered inside each
-partition, and each partition's offset is the count of rows in the
-partitions before it - a table with one row per partition.  The numbered
+Instead the rows are range-partitioned and sorted within each partition
+(one shuffle); a row's position inside its partition is its
+``monotonically_increasing_id`` (partition index in the upper bits, row
+index in the lower), and each partition's offset is the count of rows in
+the partitions before it - a table with one row per partition.  The sorted
 rows are checkpointed once so the range bounds, and with them the numbers,
 cannot change if a stage is recomputed after an executor loss.
 """
@@ -25,10 +27,13 @@ def number_in_order(df: DataFrame, order_cols: list, name: str, partitions: int
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
-    ).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    part = F.spark_partition_id()
+    local = (
+        ranged.withColumn("_part", part)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33) + 1)
+        .checkpoint(eager=True)
+    )
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window is over a bounded table.
     offsets = counts.select(

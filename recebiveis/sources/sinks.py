@@ -76,9 +76,21 @@ def write_published(
     )
 
 
-def read_published(spark: SparkSession, path: str, columns: list[str], labels: dict[str, str]) -> DataFrame:
-    """Read a published dataset back with every column as text."""
-    schema = T.StructType([T.StructField(labels.get(c, c), T.StringType()) for c in columns])
+def read_published(
+    spark: SparkSession, path: str, columns: list[str], labels: dict[str, str], written: list[str] | None = None
+) -> DataFrame:
+    """Read a published dataset back with every column as text.
+
+    ``written`` lists the columns in the files, in order, when they are more
+    than the ``columns`` wanted back.
+    """
+    in_files = written or columns
+    schema = T.StructType([T.StructField(labels.get(c, c), T.StringType()) for c in in_files])
     schema = schema.add(T.StructField("pasta", T.StringType()))
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
-    return df.select(*[F.col(labels.get(c, c)).alias(c) for c in columns])
+    return df.select(
+        *[
+            F.col(labels[c]).alias(c, metadata={"label": labels[c]}) if c in labels else F.col(c)
+            for c in columns
+        ]
+    )
