@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, report_sql
+from recebiveis.operators.aggregate import SUMMARY_KEYS
 from recebiveis.operators.filters import ADMIN_GROUP, ReportFilters
+from recebiveis.operators.lineage import materialize
 from recebiveis.operators.formatting import REPORT_OUTPUT, order_report
 from recebiveis.operators.numbering import number_in_order
 from recebiveis.operators.prepare import working_rows
+from recebiveis.operators.pushdown import eager_partials
 from recebiveis.plans import report as plans
 from recebiveis.session import new_run_path
 from recebiveis.sources.sinks import read_report_table, write_report_table
@@ -32,6 +35,21 @@ def load_working_rows(spark: SparkSession, folder: str, extra_columns=()) -> Dat
     return working_rows(src.operations, src.client_managers, src.aliases, extra_columns)
 
 
+def load_partials(
+    spark: SparkSession,
+    folder: str,
+    keys=SUMMARY_KEYS,
+    group: str | None = ADMIN_GROUP,
+    filters: ReportFilters | None = ReportFilters(),
+    scoped: bool = True,
+) -> DataFrame:
+    """Partial measures of the scoped, filtered W per ``keys``, aggregated before the join."""
+    src = Sources(spark, folder)
+    return eager_partials(
+        src.operations, src.client_managers, src.aliases, list(keys), filters=filters, group=group, scoped=scoped
+    )
+
+
 def load_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Build W and write it as a table; the result is read back from it."""
     path = new_run_path(spark, "working_rows")
@@ -50,8 +68,8 @@ def commission_report_for(
     write: bool = True,
 ) -> DataFrame:
     """The report for one group, written as a table and read back in display order."""
-    rows = load_working_rows(spark, folder)
-    report = plans.report_from_rows(plans.scoped_rows(rows, group, filters))
+    partials = materialize(load_partials(spark, folder, group=group, filters=filters))
+    report = plans.report_from_rows_partials(partials, list(SUMMARY_KEYS))
     if not write:
         return order_report(report).select(*REPORT_OUTPUT)
     path = new_run_path(spark, "commission_report")
@@ -68,7 +86,7 @@ COMMISSION_REPORT_SQL = report_sql(f"SELECT * FROM ({WORKING_ROWS_SQL}) w WHERE
 
 
 def report_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return plans.report_counts(load_working_rows(spark, folder))
+    return plans.counts_from_partials(load_partials(spark, folder))
 
 
 REPORT_COUNTS_SQL = f"""
@@ -103,7 +121,7 @@ FROM ({WORKING_ROWS_SQL}) w WHERE data IS NOT NULL
 
 
 def top_n_panels(spark: SparkSession, folder: str) -> DataFrame:
-    return plans.top_n_panels(load_working_rows(spark, folder))
+    return plans.panels_from_partials(load_partials(spark, folder))
 
 
 TOP_N_PANELS_SQL = f"""
@@ -127,7 +145,7 @@ SELECT * FROM k WHERE posicao <= 10
 
 def order_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The admin report's display order: ``ordem`` from 1, TOTAL last."""
-    report = plans.report_from_rows(plans.scoped_rows(load_working_rows(spark, folder)))
+    report = plans.report_from_rows_partials(materialize(load_partials(spark, folder)), list(SUMMARY_KEYS))
     numbered = number_in_order(
         report,
         [F.col("is_total").asc(), F.col("cedente").asc(), F.col("gerente").asc(), F.col("etapa").asc()],
@@ -146,7 +164,8 @@ FROM flagged
 
 def report_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Every desk's report and the admin report, written as one table and read back."""
-    reports = plans.reports_for_groups(load_working_rows(spark, folder))
+    partials = load_partials(spark, folder, keys=(*SUMMARY_KEYS, "_dated"), filters=None, scoped=False)
+    reports = plans.reports_for_groups_from_partials(partials)
     path = new_run_path(spark, "report_per_group")
     reports.drop("is_total").write.parquet(path)
     return spark.read.parquet(path)
@@ -204,7 +223,8 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = load_working_rows(spark, folder)
     base = new_run_path(spark, "report_sink")
-    report = plans.report_from_rows(plans.scoped_rows(rows)).withColumn("grupo", F.lit(ADMIN_GROUP))
+    partials = materialize(load_partials(spark, folder))
+    report = plans.report_from_rows_partials(partials, list(SUMMARY_KEYS)).withColumn("grupo", F.lit(ADMIN_GROUP))
     write_published(
         report, f"{base}/report", "grupo", order_columns=("is_total", "cedente", "gerente", "etapa"), sort_only=("is_total",)
     )

@@ -159,9 +159,18 @@ def reports_for_groups(rows: DataFrame, groups: DataFrame | None = None, include
     manager whose rows all lack a date still gets its zero TOTAL).  Rows
     without a date are left out, as in the report's default period.
     """
-    keys = list(SUMMARY_KEYS)
     flagged = rows.withColumn("_dated", F.col("data").isNotNull())
-    partials = materialize(partial_measures(flagged, keys + ["_dated"]))
+    return reports_for_groups_from_partials(
+        partial_measures(flagged, [*SUMMARY_KEYS, "_dated"]), groups, include_admin
+    )
+
+
+def reports_for_groups_from_partials(
+    partials: DataFrame, groups: DataFrame | None = None, include_admin: bool = True
+) -> DataFrame:
+    """:func:`reports_for_groups` from partial measures per (client, manager, stage, has-a-date)."""
+    keys = list(SUMMARY_KEYS)
+    partials = materialize(partials)
     dated = partials.filter(F.col("_dated")).drop("_dated")
     lines = format_summary(lines_from_partials(dated, keys), keys)
 
@@ -190,6 +199,20 @@ def reports_for_groups(rows: DataFrame, groups: DataFrame | None = None, include
     return out.select("grupo", *REPORT_OUTPUT, "is_total")
 
 
+def counts_from_partials(partials: DataFrame) -> DataFrame:
+    """Caption counts from partial measures per (client, manager, stage)."""
+    return partials.agg(
+        F.count(F.when(F.col("_complete"), F.lit(1))).cast("bigint").alias("n_groups"),
+        F.count_distinct("cedente").cast("bigint").alias("n_clients"),
+    )
+
+
+def panels_from_partials(partials: DataFrame, n: int = 10) -> DataFrame:
+    """Ranking panels from partial measures per (client, manager, stage)."""
+    as_rows = partials.select("cedente", "gerente", "etapa", F.col("s_bruto").alias("valor_bruto"))
+    return ranking.top_n_panels(as_rows, n)
+
+
 def report_from_rows_partials(partials: DataFrame, keys) -> DataFrame:
     lines = format_summary(lines_from_partials(partials, keys), keys)
     return append_totals_row(lines, format_totals_line(totals_from_partials(partials), keys))

@@ -43,9 +43,14 @@ def _scope_join(users: DataFrame, scoped: DataFrame, how: str) -> DataFrame:
     return users.join(scoped, cond, how)
 
 
-def totals_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """Every user's scoped totals; rows are W with a date."""
-    partials = materialize(partial_measures(rows.filter(F.col("data").isNotNull()), ["gerente"]))
+def totals_per_user(rows: DataFrame, entitlements: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Every user's scoped totals over W's rows with a date.
+
+    ``partials`` may give those rows' partial measures per manager instead.
+    """
+    if partials is None:
+        partials = partial_measures(rows.filter(F.col("data").isNotNull()), ["gerente"])
+    partials = materialize(partials)
     per_desk = totals_from_partials(partials.filter(F.col("gerente").isNotNull()), ["gerente"]).select(
         F.lit(False).alias("_adm"), F.col("gerente").alias("_g"), "total_desagio", "total_valor_operado", "prazo_medio_geral"
     )
@@ -64,7 +69,11 @@ def totals_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
 
 
 def facets_per_user(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """The filter options each user gets from their own scoped rows."""
+    """The filter options each user gets from their own scoped rows.
+
+    ``rows`` may be W or its partials per (client, manager, stage): only the
+    distinct key combinations of rows with a date matter.
+    """
     dated = rows.filter(F.col("data").isNotNull())
     pairs = (
         dated.select(
