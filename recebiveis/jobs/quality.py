@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.jobs.reports import load_working_rows
+from recebiveis.jobs.reports import load_partials, load_working_rows
 from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, WHITE_SPACE_CLASS, parse_date_sql, strip_upper_sql
 from recebiveis.operators import quality
 from recebiveis.session import new_run_path
@@ -152,7 +152,13 @@ FROM g WHERE forma NOT IN (SELECT raw_name FROM manager_aliases)
 
 
 def entitlement_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.entitlement_coverage(load_working_rows(spark, folder), Sources(spark, folder).entitlements)
+    partials = load_partials(spark, folder, keys=("gerente", "_dated"), filters=None, scoped=False)
+    managers = (
+        partials.filter(F.col("gerente").isNotNull())
+        .groupBy("gerente")
+        .agg(F.sum(F.when(F.col("_dated"), F.col("n_linhas")).otherwise(F.lit(0))).alias("n_dated"))
+    )
+    return quality.coverage_from_manager_counts(managers, Sources(spark, folder).entitlements)
 
 
 ENTITLEMENT_COVERAGE_SQL = f"""

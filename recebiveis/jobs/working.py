@@ -11,12 +11,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.jobs.reports import load_working_rows
+from recebiveis.jobs.reports import load_partials, load_working_rows
 from recebiveis.jobs.sql_fragments import WORKING_ROWS_FULL_SQL, WORKING_ROWS_SQL, report_sql
 from recebiveis.jobs.sql_fragments import brl_sql, decimal_comma_sql, short_date_sql
 from recebiveis.operators import aggregate, facets, filters, formatting, ranking
 from recebiveis.operators.filters import DateFilter, ReportFilters
-from recebiveis.plans.report import report_from_rows
+from recebiveis.operators.lineage import materialize
+from recebiveis.operators.prepare import coerce_dates
+from recebiveis.plans.report import report_from_rows_partials
+from recebiveis.sources.tables import Sources
 
 W = f"({WORKING_ROWS_SQL})"
 
@@ -32,6 +35,11 @@ DIMENSION = "gerente"
 RANKED_DIMENSION = "cedente"
 
 
+def _partials(spark: SparkSession, folder: str, keys, filters: ReportFilters | None = None) -> DataFrame:
+    """Partial measures of W per ``keys``, aggregated below the dimension join."""
+    return load_partials(spark, folder, keys=keys, filters=filters, scoped=False)
+
+
 def rename_measures(spark: SparkSession, folder: str) -> DataFrame:
     return formatting.rename_measures(load_working_rows(spark, folder))
 
@@ -74,14 +82,15 @@ ROW_SCOPE_SQL = f"SELECT * FROM {W} w WHERE gerente = 'CAMPINAS'"
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.date_bounds(load_working_rows(spark, folder))
+    # Every operation appears in W at least once, so W's dates are the operations' own.
+    return facets.date_bounds(coerce_dates(Sources(spark, folder).operations))
 
 
 DATE_BOUNDS_SQL = f"SELECT CAST(min(data) AS DATE) AS data_min, CAST(max(data) AS DATE) AS data_max FROM {W} w"
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.facet_values(load_working_rows(spark, folder), FACET_COLUMN)
+    return facets.facet_values(_partials(spark, folder, [FACET_COLUMN]), FACET_COLUMN)
 
 
 FACET_VALUES_SQL = f"""
@@ -91,7 +100,13 @@ FROM (SELECT DISTINCT gerente AS value FROM {W} w WHERE gerente IS NOT NULL) v
 
 
 def cascading_facets(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.cascading_facets(load_working_rows(spark, folder), CASCADE_FILTERS)
+    # The period is applied to the operations; the selections to the partials' keys.
+    period_only = ReportFilters(CASCADE_FILTERS.dates)
+    partials = _partials(spark, folder, list(aggregate.SUMMARY_KEYS), period_only)
+    selections = ReportFilters(
+        DateFilter("off"), CASCADE_FILTERS.cedentes, CASCADE_FILTERS.gerentes, CASCADE_FILTERS.etapas
+    )
+    return facets.cascading_facets(partials, selections)
 
 
 CASCADING_FACETS_SQL = f"""
@@ -104,7 +119,8 @@ UNION ALL SELECT DISTINCT 'etapa', etapa FROM r2 WHERE etapa IS NOT NULL
 
 
 def group_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.group_summary(load_working_rows(spark, folder))
+    keys = list(aggregate.SUMMARY_KEYS)
+    return aggregate.lines_from_partials(_partials(spark, folder, keys), keys)
 
 
 GROUP_SUMMARY_SQL = f"""
@@ -118,7 +134,8 @@ GROUP BY cedente, gerente, etapa
 
 
 def group_summary_adaptive(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.group_summary_adaptive(load_working_rows(spark, folder, extra_columns=("captador",)))
+    keys = ["captador", *aggregate.SUMMARY_KEYS]
+    return aggregate.lines_from_partials(_partials(spark, folder, keys), keys)
 
 
 GROUP_SUMMARY_ADAPTIVE_SQL = f"""
@@ -133,7 +150,8 @@ GROUP BY captador, cedente, gerente, etapa
 
 
 def grand_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.grand_totals(load_working_rows(spark, folder))
+    totals = aggregate.totals_from_partials(_partials(spark, folder, []))
+    return totals.select("total_desagio", "total_valor_operado")
 
 
 GRAND_TOTALS_SQL = f"""
@@ -149,15 +167,15 @@ _WEIGHTED = (
 
 
 def weighted_avg_term(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.weighted_avg_term(load_working_rows(spark, folder))
+    return aggregate.totals_from_partials(_partials(spark, folder, [])).select("prazo_medio_geral")
 
 
 WEIGHTED_AVG_TERM_SQL = f"SELECT {_WEIGHTED} AS prazo_medio_geral FROM {W} w"
 
 
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    rows = filters.filter_date_range(load_working_rows(spark, folder), DateFilter("default"))
-    return aggregate.summary_stats(rows)
+    totals = aggregate.totals_from_partials(_partials(spark, folder, [], ReportFilters()))
+    return totals.select("total_desagio", "total_valor_operado", "prazo_medio_geral")
 
 
 SUMMARY_STATS_SQL = f"""
@@ -169,7 +187,8 @@ FROM {W} w WHERE data IS NOT NULL
 
 
 def sum_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregate.sum_by_dimension(load_working_rows(spark, folder), DIMENSION, "valor_bruto")
+    partials = _partials(spark, folder, [DIMENSION]).select(DIMENSION, F.col("s_bruto").alias("valor_bruto"))
+    return aggregate.sum_by_dimension(partials, DIMENSION, "valor_bruto")
 
 
 SUM_BY_DIMENSION_SQL = f"""
@@ -179,7 +198,10 @@ FROM {W} w WHERE gerente IS NOT NULL GROUP BY gerente
 
 
 def top_n_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.top_n_by_dimension(load_working_rows(spark, folder), RANKED_DIMENSION, "valor_bruto", 10)
+    partials = _partials(spark, folder, [RANKED_DIMENSION]).select(
+        RANKED_DIMENSION, F.col("s_bruto").alias("valor_bruto")
+    )
+    return ranking.top_n_by_dimension(partials, RANKED_DIMENSION, "valor_bruto", 10)
 
 
 TOP_N_BY_DIMENSION_SQL = f"""
@@ -203,7 +225,7 @@ ORDER BY linha LIMIT 20
 
 
 def format_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return formatting.format_summary(aggregate.group_summary(load_working_rows(spark, folder)))
+    return formatting.format_summary(group_summary(spark, folder))
 
 
 FORMAT_SUMMARY_SQL = f"""
@@ -218,7 +240,8 @@ GROUP BY cedente, gerente, etapa
 
 def append_totals_row(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and TOTAL over all of W (no period filter)."""
-    return report_from_rows(load_working_rows(spark, folder)).drop("is_total")
+    keys = list(aggregate.SUMMARY_KEYS)
+    return report_from_rows_partials(materialize(_partials(spark, folder, keys)), keys).drop("is_total")
 
 
 APPEND_TOTALS_ROW_SQL = report_sql(f"SELECT * FROM {W} w")

@@ -68,7 +68,12 @@ def gross_value_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON) -> Da
         .groupBy("gerente", F.trunc(F.col("data"), "month").alias("mes_ini"))
         .agg(F.sum("valor_bruto").alias("valor"))
     )
-    monthly = materialize(monthly)
+    return forecast_from_monthly(monthly, horizon)
+
+
+def forecast_from_monthly(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """:func:`gross_value_forecast` from gross value per (gerente, mes_ini)."""
+    monthly = materialize(monthly.filter(F.col("gerente").isNotNull() & F.col("mes_ini").isNotNull()))
     spans = monthly.groupBy("gerente").agg(F.min("mes_ini").alias("_first"), F.max("mes_ini").alias("_last"))
     grid = spans.select(
         "gerente", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("mes_ini")

@@ -26,6 +26,15 @@ from recebiveis.operators.prepare import coerce_dates, normalize_managers
 
 SUM_COLUMNS = ("n_linhas", "s_desagio", "s_bruto", "s_ponderado", "s_prazo", "n_prazo")
 
+# Keys computed from the operation date: calendar day, month label, first day
+# of the month, and whether the row has a date at all.
+DERIVED_KEYS = {
+    "dia": lambda: F.to_date("data"),
+    "mes": lambda: F.date_format("data", "yyyy-MM"),
+    "mes_ini": lambda: F.trunc("data", "month"),
+    "_dated": lambda: F.col("data").isNotNull(),
+}
+
 
 def combine_partials(partials: DataFrame, keys) -> DataFrame:
     """Re-aggregate partial measures to ``keys`` (sums of sums, max of max)."""
@@ -52,14 +61,13 @@ def eager_partials(
     """Partial measures of W per ``keys``, null keys kept, aggregated before the join.
 
     ``keys`` may use ``cedente``, ``gerente``, ``etapa``, ``captador`` and the
-    derived ``dia`` (calendar day) and ``_dated`` (has a date).  With
-    ``scoped`` the rows are restricted to what ``group`` may see.
+    derived keys of :data:`DERIVED_KEYS` (calendar day, month, has a date).
+    With ``scoped`` the rows are restricted to what ``group`` may see.
     """
     ops = coerce_dates(operations)
-    if "dia" in keys:
-        ops = ops.withColumn("dia", F.to_date("data"))
-    if "_dated" in keys:
-        ops = ops.withColumn("_dated", F.col("data").isNotNull())
+    for key, expr in DERIVED_KEYS.items():
+        if key in keys:
+            ops = ops.withColumn(key, expr())
     if filters is not None:
         ops = filter_date_range(ops, filters.dates)
         ops = filter_in_list(ops, "cedente", filters.cedentes)

@@ -141,9 +141,15 @@ def entitlement_coverage(rows: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Managers and user groups side by side: who is seen by nobody, who sees nothing."""
     managers = (
         rows.filter(F.col("gerente").isNotNull())
-        .groupBy(F.col("gerente").alias("valor"))
-        .agg(F.count(F.when(F.col("data").isNotNull(), F.lit(1))).alias("_n_rows"))
+        .groupBy("gerente")
+        .agg(F.count(F.when(F.col("data").isNotNull(), F.lit(1))).alias("n_dated"))
     )
+    return coverage_from_manager_counts(managers, entitlements)
+
+
+def coverage_from_manager_counts(managers: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """:func:`entitlement_coverage` from (gerente, n_dated) over W's distinct managers."""
+    managers = managers.select(F.col("gerente").alias("valor"), F.col("n_dated").alias("_n_rows"))
     groups = (
         resolved_users(entitlements)
         .filter(~F.col("is_admin"))
