@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.jobs.reports import load_partials, load_working_rows
+from recebiveis.jobs.reports import load_partials
 from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, WHITE_SPACE_CLASS, parse_date_sql, strip_upper_sql
 from recebiveis.operators import quality
 from recebiveis.session import new_run_path
@@ -172,7 +172,8 @@ FROM m FULL OUTER JOIN u ON m.valor = u.valor
 
 def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    return quality.validate_report_requests(src.requests, src.entitlements, load_working_rows(spark, folder))
+    combinations = load_partials(spark, folder, filters=None, scoped=False)
+    return quality.validate_report_requests(src.requests, src.entitlements, combinations)
 
 
 VALIDATE_REPORT_REQUESTS_SQL = f"""

@@ -106,7 +106,10 @@ def detail_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return plans.export_manifest(load_working_rows(spark, folder), generated_at=MANIFEST_TIME)
+    count = load_partials(spark, folder, keys=()).agg(
+        F.coalesce(F.sum("n_linhas"), F.lit(0)).cast("bigint").alias("n_linhas")
+    )
+    return plans.manifest_from_count(count, generated_at=MANIFEST_TIME)
 
 
 EXPORT_MANIFEST_SQL = f"""

@@ -165,7 +165,11 @@ def coverage_from_manager_counts(managers: DataFrame, entitlements: DataFrame) -
 
 
 def validate_report_requests(requests: DataFrame, entitlements: DataFrame, rows: DataFrame) -> DataFrame:
-    """Flags for requests that cannot give what the user probably meant."""
+    """Flags for requests that cannot give what the user probably meant.
+
+    ``rows`` may be W or any table with W's distinct (client, manager, stage)
+    combinations, such as its partial measures.
+    """
     users = broadcast_if_small(entitlements.select(F.col("username").alias("_u")).distinct())
     known = requests.join(users, requests["username"] == users["_u"], "left")
     base = known.select(

@@ -128,6 +128,18 @@ def export_manifest(
     shown_rows: int = EXPORT_ROWS,
 ) -> DataFrame:
     """Title, generation time, detail row count and the truncation note."""
+    count = scoped_rows(rows, group, filters).agg(F.count(F.lit(1)).cast("bigint").alias("n_linhas"))
+    return manifest_from_count(count, heading, filtered, generated_at, shown_rows)
+
+
+def manifest_from_count(
+    count: DataFrame,
+    heading: str = REPORT_TITLE,
+    filtered: bool = False,
+    generated_at: _dt.datetime | None = None,
+    shown_rows: int = EXPORT_ROWS,
+) -> DataFrame:
+    """:func:`export_manifest` from a one-row ``n_linhas`` count of the detail rows."""
     generated_at = generated_at or _dt.datetime.now().replace(microsecond=0)
     title = heading + (FILTERED_SUFFIX if filtered else "")
     n = F.col("n_linhas")
@@ -139,15 +151,11 @@ def export_manifest(
             F.lit(" linhas são mostradas no PDF."),
         ),
     ).otherwise(F.lit(CONFIDENTIAL_NOTE))
-    return (
-        scoped_rows(rows, group, filters)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_linhas"))
-        .select(
-            F.lit(title).alias("titulo"),
-            timestamp_text(F.lit(generated_at).cast("timestamp_ntz")).alias("gerado_em"),
-            "n_linhas",
-            note.alias("nota"),
-        )
+    return count.select(
+        F.lit(title).alias("titulo"),
+        timestamp_text(F.lit(generated_at).cast("timestamp_ntz")).alias("gerado_em"),
+        "n_linhas",
+        note.alias("nota"),
     )
 
 
