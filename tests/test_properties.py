@@ -14,6 +14,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from recebiveis.jobs import reports, users, working
 from recebiveis.jobs.reports import load_working_rows
 from recebiveis.operators import aggregate, filters
 from recebiveis.operators.filters import DateFilter
@@ -79,3 +80,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     spread = base.repartition(7)
     for plan in (report.commission_report, report.report_counts, report.top_n_panels):
         assert_same_rows([tuple(r) for r in plan(spread).collect()], [tuple(r) for r in plan(base).collect()])
+
+
+def test_results_do_not_depend_on_the_join_strategy(spark, duck_views):
+    """Sort-merge joins (what a dimension too large to broadcast gets) give the same answers."""
+    path = folder("odd")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for job, sql in (
+            (reports.commission_report, reports.COMMISSION_REPORT_SQL),
+            (users.report_requests_totals, users.REPORT_REQUESTS_TOTALS_SQL),
+            (working.filter_chain, working.FILTER_CHAIN_SQL),
+        ):
+            expected = duck_views(path).execute(sql).fetchall()
+            assert_same_rows([tuple(r) for r in job(spark, path).collect()], expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
