@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recebiveis.operators.aggregate import group_summary
-from recebiveis.operators.prepare import working_rows
+from recebiveis.operators.aggregate import SUMMARY_KEYS, lines_from_partials
+from recebiveis.operators.filters import ReportFilters
+from recebiveis.operators.pushdown import eager_partials
 from recebiveis.plans.users import totals_per_user
 from recebiveis.streaming.state import CurrentStateTable
 
@@ -43,10 +44,11 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def summary_refresher(client_managers: DataFrame, aliases: DataFrame, path: str):
     """After each merge: rebuild the dated report summary from the current state."""
+    keys = list(SUMMARY_KEYS)
 
     def refresh(table: CurrentStateTable, batch_id: int) -> None:
-        rows = working_rows(table.current(), client_managers, aliases)
-        write_version(group_summary(rows.filter(F.col("data").isNotNull())), path, batch_id)
+        partials = eager_partials(table.current(), client_managers, aliases, keys, filters=ReportFilters())
+        write_version(lines_from_partials(partials, keys), path, batch_id)
 
     return refresh
 
@@ -55,7 +57,7 @@ def totals_refresher(client_managers: DataFrame, aliases: DataFrame, entitlement
     """After each merge: rebuild every user's scoped totals from the current state."""
 
     def refresh(table: CurrentStateTable, batch_id: int) -> None:
-        rows = working_rows(table.current(), client_managers, aliases)
-        write_version(totals_per_user(rows, entitlements), path, batch_id)
+        partials = eager_partials(table.current(), client_managers, aliases, ["gerente"], filters=ReportFilters())
+        write_version(totals_per_user(None, entitlements, partials=partials), path, batch_id)
 
     return refresh
