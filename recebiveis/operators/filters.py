@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 ADMIN_GROUP = "ADM"
 NO_GROUP = "SEM_GRUPO"
-FACET_COLUMNS = ("cedente", "gerente", "etapa")
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,6 @@ from recebiveis.functions.text import canonical_upper
 from recebiveis.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = ["cedente", "gerente", "etapa", "data", "prazo_medio", "valor_desagio", "valor_bruto"]
-MEASURES = ["prazo_medio", "valor_desagio", "valor_bruto"]
 
 
 def join_client_manager(operations: DataFrame, client_managers: DataFrame) -> DataFrame:

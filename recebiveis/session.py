@@ -16,7 +16,6 @@ temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -117,15 +116,3 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh location for one run's output; nothing existing is touched."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/recebiveis/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need none)."""
-    if path.startswith("file:"):
-        path = path[5:]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
