@@ -19,20 +19,18 @@ W = f"({WORKING_ROWS_SQL})"
 def validate_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Split landed rows into a clean table and a quarantine table with reasons.
 
-    The result lists every row's verdict, read back from the two tables.
+    One pass writes one dataset partitioned by the verdict: its
+    ``valido=true`` folder is the clean table and ``valido=false`` the
+    quarantine, each row with its reasons.  The result lists every row's
+    verdict, read back from the written tables.
     """
     checked = quality.with_reasons(Sources(spark, folder).operations)
-    clean_path = new_run_path(spark, "operations_clean")
-    quarantine_path = new_run_path(spark, "operations_quarantine")
-    checked.filter(F.col("valido")).drop("valido", "motivos").write.parquet(clean_path)
-    checked.filter(~F.col("valido")).drop("valido").write.parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).select(
-        "id_operacao", "carregado_em", F.lit(True).alias("valido"), F.array().cast("array<string>").alias("motivos")
-    )
-    held = spark.read.parquet(quarantine_path).select(
-        "id_operacao", "carregado_em", F.lit(False).alias("valido"), "motivos"
-    )
-    return clean.unionByName(held)
+    path = new_run_path(spark, "operations_validated")
+    checked.write.partitionBy("valido").parquet(path)
+    clean = spark.read.parquet(f"{path}/valido=true").withColumn("valido", F.lit(True))
+    held = spark.read.parquet(f"{path}/valido=false").withColumn("valido", F.lit(False))
+    columns = ["id_operacao", "carregado_em", "valido", "motivos"]
+    return clean.select(*columns).unionByName(held.select(*columns))
 
 
 VALIDATE_OPERATIONS_SQL = f"""

@@ -58,14 +58,18 @@ def validate_tax_ids(operations: DataFrame) -> DataFrame:
 
 
 def orphan_operations(operations: DataFrame, client_managers: DataFrame) -> DataFrame:
-    """Operations whose tax id is null or matches no dimension row, per tax id."""
-    keys = client_managers.select(F.col("cpf_cnpj").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    orphans = operations.join(keys, operations["cpf_cnpj_cedente"] == keys["_k"], "left_anti")
-    return orphans.groupBy("cpf_cnpj_cedente").agg(
+    """Operations whose tax id is null or matches no dimension row, per tax id.
+
+    Operations are reduced per tax id first (the result is per tax id
+    anyway), so the anti-join sees one row per id instead of every operation.
+    """
+    per_id = operations.groupBy("cpf_cnpj_cedente").agg(
         F.count(F.lit(1)).alias("n_linhas"),
         money_sum("valor_bruto").alias("valor_bruto"),
         F.min("cedente").alias("cedente_exemplo"),
     )
+    keys = client_managers.select(F.col("cpf_cnpj").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    return per_id.join(keys, per_id["cpf_cnpj_cedente"] == keys["_k"], "left_anti")
 
 
 def dimension_fanout_impact(operations: DataFrame, client_managers: DataFrame) -> DataFrame:

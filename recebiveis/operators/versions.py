@@ -38,11 +38,17 @@ def current_version(operations: DataFrame) -> DataFrame:
 
 
 def stage_transitions(operations: DataFrame) -> DataFrame:
-    """Counts of stage changes between consecutive distinct versions of each id."""
-    versions = operations.select("id_operacao", "carregado_em", "etapa", "valor_bruto").dropDuplicates(
-        ["id_operacao", "carregado_em"]
-    )
+    """Counts of stage changes between consecutive distinct versions of each id.
+
+    Both windows share the ``id_operacao`` partitioning and load-time order,
+    so exact repeats are dropped and transitions paired in one shuffle.
+    """
     w = Window.partitionBy("id_operacao").orderBy("carregado_em")
+    versions = (
+        operations.select("id_operacao", "carregado_em", "etapa", "valor_bruto")
+        .withColumn("_prev_load", F.lag("carregado_em").over(w))
+        .filter(F.col("_prev_load").isNull() | (F.col("_prev_load") != F.col("carregado_em")))
+    )
     pairs = versions.withColumn("etapa_de", F.lag("etapa").over(w)).withColumn(
         "_has_prev", F.lag(F.lit(True)).over(w)
     )
