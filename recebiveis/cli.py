@@ -22,8 +22,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.jobs.reports import load_working_rows
+from recebiveis.jobs.reports import load_partials, load_working_rows
+from recebiveis.operators.aggregate import SUMMARY_KEYS
 from recebiveis.operators.filters import ADMIN_GROUP, DateFilter, ReportFilters
+from recebiveis.operators.formatting import REPORT_OUTPUT, order_report
+from recebiveis.operators.lineage import materialize
 from recebiveis.plans import report as plans
 from recebiveis.session import build_session
 from recebiveis.sources.sinks import CSV_OPTIONS, header_names
@@ -104,16 +107,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     group = resolve_group(spark, args.source, args.user, args.group)
-    rows = load_working_rows(spark, args.source)
     filters = _filters(args)
-    if args.job == "report":
-        result = plans.commission_report(rows, group, filters)
-    elif args.job == "counts":
-        result = plans.report_counts(rows, group, filters)
-    elif args.job == "export":
+    if args.job == "export":
+        rows = load_working_rows(spark, args.source)
         result = plans.detail_export(rows, group, filters).orderBy("linha")
     else:
-        result = plans.top_n_panels(rows, group, filters).orderBy("dimension", "posicao")
+        partials = load_partials(spark, args.source, group=group, filters=filters)
+        if args.job == "report":
+            report = plans.report_from_rows_partials(materialize(partials), list(SUMMARY_KEYS))
+            result = order_report(report).select(*REPORT_OUTPUT)
+        elif args.job == "counts":
+            result = plans.counts_from_partials(partials)
+        else:
+            result = plans.panels_from_partials(partials).orderBy("dimension", "posicao")
     write_csv(result, args.output)
     print(f"{args.job} for group {group!r} written to {args.output}")
     return 0
