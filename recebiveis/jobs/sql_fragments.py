@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' SQL constants (DuckDB dialect).
+"""SQL fragments shared by the jobs' SQL statements (DuckDB dialect).
 
 These state what W is in plain SQL, so each job's SQL can be checked against
 its Spark plan.  Source tables are expected as views under their own names.
