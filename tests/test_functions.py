@@ -18,6 +18,7 @@ def one(spark, expr, value, ddl):
     return spark.createDataFrame([(value,)], f"v {ddl}").select(expr(F.col("v")).alias("r")).first().r
 
 
+# Date texts made up for the test, including deliberately impossible ones.
 @pytest.mark.parametrize(
     "text,expected",
     [
@@ -136,6 +137,8 @@ def _valid_cpf(base9: str) -> str:
 
 
 def test_tax_id_check_digits_against_a_direct_computation(spark):
+    # Tax ids made up for the test: check digits computed from arbitrary bases,
+    # then deliberately corrupted by changing the last digit.
     ids = [_valid_cnpj(f"{n:012d}") for n in (123456780001, 987654320001, 100000000001)]
     ids += [_valid_cpf(f"{n:09d}") for n in (123456789, 987654321, 100000002)]
     broken = [i[:-1] + str((int(i[-1]) + 1) % 10) for i in ids]
