@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from recebiveis.jobs import analytics
 from recebiveis.jobs.reports import load_working_rows
 from recebiveis.operators import approximate, entities, models
-from recebiveis.sources import schemas
 from tests.conftest import folder
 
 
