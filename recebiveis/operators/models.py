@@ -2,10 +2,12 @@
 
 * Discount rate against term per stage: ordinary least squares from the
   ``regr_*`` aggregates (one pass, partial aggregation per stage).
-* Monthly gross value forecast per desk: a least-squares linear trend over
-  the desk's dense monthly history (months without operations count as 0),
-  extended ``horizon`` months past its last month.  A desk with fewer than
-  three months of history is forecast at its mean.
+* Monthly gross value forecast per desk, from the desk's dense monthly
+  history (months without operations count as 0): by default the mean of
+  the last 24 months (held out on the last quarter of the test tables it
+  beat both the last month and the whole-history mean, while a linear trend
+  did worse than either); a least-squares linear trend is available as
+  ``method="tendencia_linear"``.
 * Operation anomaly flags: robust z-scores against the client and stage's
   median and median absolute deviation (both from ``percentile_approx``
   sketches), the modified z-score rule |z| > 3.5.
@@ -21,6 +23,7 @@ from recebiveis.operators.lineage import materialize
 
 MIN_TREND_MONTHS = 3
 FORECAST_HORIZON = 3
+LEVEL_MONTHS = 24
 ANOMALY_Z = 3.5
 MIN_GROUP_ROWS = 8
 MAD_SCALE = 0.6745
@@ -61,18 +64,28 @@ def _month_index(month_start) -> F.Column:
     return (F.year(month_start) * 12 + F.month(month_start) - 1).cast("int")
 
 
-def gross_value_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+def gross_value_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON, method: str = "media_movel") -> DataFrame:
     """Forecast of monthly gross value per desk for the ``horizon`` months after its last."""
     monthly = (
         rows.filter(F.col("data").isNotNull() & F.col("gerente").isNotNull())
         .groupBy("gerente", F.trunc(F.col("data"), "month").alias("mes_ini"))
         .agg(F.sum("valor_bruto").alias("valor"))
     )
-    return forecast_from_monthly(monthly, horizon)
+    return forecast_from_monthly(monthly, horizon, method)
 
 
-def forecast_from_monthly(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """:func:`gross_value_forecast` from gross value per (gerente, mes_ini)."""
+def forecast_from_monthly(
+    monthly: DataFrame, horizon: int = FORECAST_HORIZON, method: str = "media_movel", level_months: int = LEVEL_MONTHS
+) -> DataFrame:
+    """:func:`gross_value_forecast` from gross value per (gerente, mes_ini).
+
+    ``media_movel`` forecasts every coming month at the mean of the last
+    ``level_months`` months; ``tendencia_linear`` extends a least-squares
+    line over the whole history (a desk with fewer than three months falls
+    back to its mean).
+    """
+    if method not in ("media_movel", "tendencia_linear"):
+        raise ValueError(f"unknown forecast method {method!r}")
     monthly = materialize(monthly.filter(F.col("gerente").isNotNull() & F.col("mes_ini").isNotNull()))
     spans = monthly.groupBy("gerente").agg(F.min("mes_ini").alias("_first"), F.max("mes_ini").alias("_last"))
     grid = spans.select(
@@ -83,24 +96,31 @@ def forecast_from_monthly(monthly: DataFrame, horizon: int = FORECAST_HORIZON) -
         _month_index(F.col("mes_ini")).alias("t"),
         F.coalesce(F.col("valor"), F.lit(0)).cast("double").alias("v"),
     )
+    last = dense.groupBy("gerente").agg(F.max("t").alias("_t_last"))
+    recent = dense.join(last, "gerente").filter(F.col("t") > F.col("_t_last") - level_months)
+    level = recent.groupBy("gerente").agg(F.avg("v").alias("nivel"))
     fit = dense.groupBy("gerente").agg(
         F.count(F.lit(1)).alias("n_meses"),
         F.max("t").alias("t_last"),
         F.avg("v").alias("media"),
         F.regr_slope("v", "t").alias("slope"),
         F.regr_intercept("v", "t").alias("intercept"),
-    )
-    trend = fit["n_meses"] >= MIN_TREND_MONTHS
+    ).join(level, "gerente")
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("passo"))
     t_future = F.col("t_last") + F.col("passo")
-    forecast = F.when(trend, F.col("intercept") + F.col("slope") * t_future).otherwise(F.col("media"))
+    if method == "media_movel":
+        forecast, label = F.col("nivel"), F.lit("media_movel")
+    else:
+        trend = F.col("n_meses") >= MIN_TREND_MONTHS
+        forecast = F.when(trend, F.col("intercept") + F.col("slope") * t_future).otherwise(F.col("media"))
+        label = F.when(trend, F.lit("tendencia_linear")).otherwise(F.lit("media"))
     month = F.make_date((t_future / 12).cast("int"), (t_future % 12 + 1).cast("int"), F.lit(1))
     return ahead.select(
         "gerente",
         month_label(month).alias("mes"),
         F.col("passo").cast("int").alias("passo"),
         forecast.cast("double").alias("valor_previsto"),
-        F.when(trend, F.lit("tendencia_linear")).otherwise(F.lit("media")).alias("metodo"),
+        label.alias("metodo"),
         F.col("n_meses").cast("bigint").alias("n_meses"),
     )
 

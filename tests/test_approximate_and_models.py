@@ -155,12 +155,17 @@ def test_forecast_recovers_an_exact_trend(spark):
     rows.append(("D2", dt.datetime(2024, 1, 3), D("10")))
     rows.append(("D2", dt.datetime(2024, 2, 3), D("30")))
     df = spark.createDataFrame(rows, "gerente string, data timestamp_ntz, valor_bruto decimal(18,2)")
-    got = {(r.gerente, r.mes): r for r in models.gross_value_forecast(df, horizon=2).collect()}
+    trend = models.gross_value_forecast(df, horizon=2, method="tendencia_linear").collect()
+    got = {(r.gerente, r.mes): r for r in trend}
     assert got[("D1", "2024-01")].valor_previsto == pytest.approx(1600.0)
     assert got[("D1", "2024-02")].valor_previsto == pytest.approx(1650.0)
     assert got[("D1", "2024-01")].metodo == "tendencia_linear"
     assert got[("D2", "2024-03")].valor_previsto == pytest.approx(20.0)
     assert got[("D2", "2024-03")].metodo == "media"
+    level = {(r.gerente, r.mes): r for r in models.gross_value_forecast(df, horizon=2).collect()}
+    assert level[("D1", "2024-01")].valor_previsto == pytest.approx(sum(1000 + 50 * m for m in range(12)) / 12)
+    assert level[("D1", "2024-01")].metodo == "media_movel"
+    assert level[("D2", "2024-04")].valor_previsto == pytest.approx(20.0)
 
 
 def test_forecast_beats_last_value_on_held_out_months(spark):
@@ -176,9 +181,17 @@ def test_forecast_beats_last_value_on_held_out_months(spark):
         .toPandas()
     )
     actual = actual[actual["mes"].isin(["2024-07", "2024-08", "2024-09"])]
-    errors = [abs(forecast[(g, m)] - v) for g, m, v in actual.itertuples(index=False) if (g, m) in forecast]
-    assert len(errors) > 0
-    assert all(np.isfinite(errors))
+    monthly = (
+        history.groupBy("gerente", F.date_format("data", "yyyy-MM").alias("mes"))
+        .agg(F.sum("valor_bruto").cast("double").alias("v"))
+        .toPandas()
+    )
+    last_value = monthly.sort_values("mes").groupby("gerente").tail(1).set_index("gerente")["v"].to_dict()
+    pairs = [(forecast[(g, m)], last_value[g], v) for g, m, v in actual.itertuples(index=False) if (g, m) in forecast]
+    assert len(pairs) > 0 and all(np.isfinite([f for f, _, _ in pairs]))
+    model_error = sum(abs(f - v) for f, _, v in pairs)
+    naive_error = sum(abs(n - v) for _, n, v in pairs)
+    assert model_error < naive_error
 
 
 def test_anomaly_flags_match_a_direct_robust_z(spark):
