@@ -168,3 +168,31 @@ def stage_mix_by_manager(rows: DataFrame) -> DataFrame:
 
 def weighted_term_by_manager(rows: DataFrame) -> DataFrame:
     return weighted_term_from_partials(partial_measures(desk_rows(rows), ["gerente"]))
+
+
+def client_churn_from_partials(partials: DataFrame) -> DataFrame:
+    """Per desk and month: active clients, new ones, and ones lost since the month before.
+
+    ``partials`` per (gerente, cedente, mes_ini).  A client is active in a
+    month when it has rows then; new when it was not active the calendar
+    month before; lost in a month when it was active the month before and is
+    not now.  A month appears when the desk has rows in it or in the month
+    before.
+    """
+    active = materialize(
+        _present(partials, "gerente", "cedente", "mes_ini").select("gerente", "cedente", F.col("mes_ini").alias("_m")).distinct()
+    )
+    before = active.select("gerente", "cedente", F.add_months("_m", 1).alias("_m")).withColumn("_was", F.lit(True))
+    now = active.withColumn("_is", F.lit(True))
+    both = now.join(before, ["gerente", "cedente", "_m"], "full_outer")
+    return both.groupBy("gerente", "_m").agg(
+        F.count(F.when(F.col("_is"), F.lit(1))).cast("bigint").alias("n_clientes"),
+        F.count(F.when(F.col("_is") & F.col("_was").isNull(), F.lit(1))).cast("bigint").alias("novos"),
+        F.count(F.when(F.col("_was") & F.col("_is").isNull(), F.lit(1))).cast("bigint").alias("perdidos"),
+    ).select("gerente", F.date_format("_m", "yyyy-MM").alias("mes"), "n_clientes", "novos", "perdidos")
+
+
+def client_churn_by_manager(rows: DataFrame) -> DataFrame:
+    return client_churn_from_partials(
+        partial_measures(_with_month(desk_rows(rows, "cedente")), ["gerente", "cedente", "mes_ini"])
+    )
