@@ -20,7 +20,9 @@ from recebiveis.operators import aggregate, filters
 from recebiveis.operators.filters import DateFilter
 from recebiveis.operators.prepare import working_rows
 from recebiveis.plans import report
+from recebiveis.operators.versions import current_version, dedup_exact_rows
 from recebiveis.sources import schemas
+from recebiveis.sources.tables import Sources
 from tests.conftest import assert_same_rows, folder
 
 KEYS = st.sampled_from(["001", "002", "003", None])
@@ -97,3 +99,15 @@ def test_results_do_not_depend_on_the_join_strategy(spark, duck_views):
             assert_same_rows([tuple(r) for r in job(spark, path).collect()], expected)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_dedup_and_current_version_are_idempotent_and_order_free(spark):
+    ops = Sources(spark, folder("odd")).operations
+    shuffled = ops.repartition(5, "cedente").sortWithinPartitions("valor_bruto")
+    once = [tuple(r) for r in dedup_exact_rows(ops).collect()]
+    assert_same_rows([tuple(r) for r in dedup_exact_rows(dedup_exact_rows(ops)).collect()], once)
+    assert_same_rows([tuple(r) for r in dedup_exact_rows(shuffled).collect()], once)
+    latest = [tuple(r) for r in current_version(ops).collect()]
+    assert_same_rows([tuple(r) for r in current_version(current_version(ops)).collect()], latest)
+    assert_same_rows([tuple(r) for r in current_version(shuffled).collect()], latest)
+    assert len({r[0] for r in latest}) == len(latest)
