@@ -14,7 +14,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from recebiveis.jobs import reports, users, working
+from recebiveis.jobs import analytics, reports, users, working
 from recebiveis.jobs.reports import load_working_rows
 from recebiveis.operators import aggregate, filters
 from recebiveis.operators.filters import DateFilter
@@ -111,3 +111,30 @@ def test_dedup_and_current_version_are_idempotent_and_order_free(spark):
     assert_same_rows([tuple(r) for r in current_version(current_version(ops)).collect()], latest)
     assert_same_rows([tuple(r) for r in current_version(shuffled).collect()], latest)
     assert len({r[0] for r in latest}) == len(latest)
+
+
+def test_client_shares_of_a_desk_add_up_to_one(spark):
+    per_desk: dict[str, tuple] = {}
+    for r in analytics.client_share_of_manager(spark, folder("odd")).collect():
+        total, share_sum = per_desk.get(r.gerente, (r.total_gerente, 0.0))
+        per_desk[r.gerente] = (total, share_sum + (r.participacao or 0.0))
+    assert per_desk
+    for desk, (total, share_sum) in per_desk.items():
+        if total > 0:
+            assert abs(share_sum - 1.0) < 1e-9, desk
+
+
+def test_filter_chain_does_not_depend_on_filter_order(spark):
+    rows = load_working_rows(spark, folder("odd"))
+    chosen = filters.ReportFilters(DateFilter("default"), ("Transportes Befema Mava Ltda",), ("CAMPINAS",), ("PAGO", "ABERTO"))
+    chained = filters.filter_chain(rows, chosen)
+    reordered = filters.filter_in_list(
+        filters.filter_in_list(
+            filters.filter_in_list(filters.filter_date_range(rows, chosen.dates), "etapa", chosen.etapas),
+            "gerente",
+            chosen.gerentes,
+        ),
+        "cedente",
+        chosen.cedentes,
+    )
+    assert_same_rows([tuple(r) for r in reordered.collect()], [tuple(r) for r in chained.collect()])
