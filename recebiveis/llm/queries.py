@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recebiveis.llm.bpe_automaton import encode_documents
+from recebiveis.llm.decontaminate import with_leaks
+from recebiveis.llm.language import declared_language, fit_trigrams, host_of, identify, plain_text
 from recebiveis.llm.line_dedup import dedup_lines
+from recebiveis.llm.page_diff import main_text
 from recebiveis.llm.repetition import judged, repetition
 from recebiveis.llm.token_index import read_token_shards, write_token_shards
 from recebiveis.session import new_run_path
@@ -65,3 +68,37 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "longest_repeat",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(corpus_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its distance and place."""
+    found = with_leaks(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and web page: one row each, with ``doc_id`` or ``page_id`` set."""
+    docs, pages = corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "pages")
+    nothing, host = F.lit(None), host_of(F.col("url"))
+    texts = docs.select(
+        "doc_id",
+        nothing.cast("long").alias("page_id"),
+        "text",
+        nothing.cast("string").alias("declared"),
+        nothing.cast("string").alias("suffix"),
+        F.col("source").alias("host"),
+    )
+    sites = pages.select(
+        nothing.cast("long").alias("doc_id"),
+        "page_id",
+        plain_text(F.col("html")).alias("text"),
+        declared_language(F.col("html")).alias("declared"),
+        F.substring_index(host, ".", -1).alias("suffix"),
+        host.alias("host"),
+    )
+    return identify(texts.unionByName(sites), fit_trigrams(docs), ["doc_id", "page_id"])
