@@ -17,13 +17,11 @@ import hashlib
 import json
 import re
 from array import array
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from recebiveis.llm.words import slices
+from recebiveis.llm.words import with_text_column
 
 MEMO_PIECES = 400_000
 MEMO_PIECE_BYTES = 64  # longer pieces rarely come back
@@ -214,33 +212,32 @@ def encoder(tokenizer_json: str, by_library: bool = False) -> PieceEncoder:
     return _encoders[key]
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(doc_id, ids, n_tokens, decoded)`` for every row of ``docs``.
+def with_token_ids(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``tokens``: ``ids``, their number ``n``, and ``decoded``.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids, ``decoded`` the text
-    that they decode to.  A null or empty text has no ids and decodes to an
-    empty text; texts are encoded whole, and rows do not affect each other.
+    ``ids`` holds little-endian unsigned 32-bit token ids; ``decoded`` is the
+    text that they decode to, or null unless ``decode`` is set.  A null or empty
+    text has no ids and decodes to an empty text.  Texts are encoded whole, and
+    rows do not affect each other.  A column called ``tokens`` is replaced.
     """
     rules = shared_rules(docs, tokenizer_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         tool = encoder(rules.value)
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                ids = [tool.encode(text.encode() if text else b"") for text in rows.column("text").to_pylist()]
-                decoded = [tool.decode(found).decode() for found in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("doc_id"),
-                        pa.array(ids, pa.binary()),
-                        pa.array([len(found) // 4 for found in ids], pa.int64()),
-                        pa.array(decoded, pa.string()),
-                    ],
-                    ["doc_id", "ids", "n_tokens", "decoded"],
-                )
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, decoded string")
+
+        def encode(texts: pa.Array) -> pa.Array:
+            ids = [tool.encode(text.encode() if text else b"") for text in texts.to_pylist()]
+            decoded = [tool.decode(found).decode() if decode else None for found in ids]
+            columns = [
+                pa.array(ids, pa.binary()),
+                pa.array([len(found) // 4 for found in ids], pa.int64()),
+                pa.array(decoded, pa.string()),
+            ]
+            return pa.StructArray.from_arrays(columns, ["ids", "n", "decoded"])
+
+        return encode
+
+    return with_text_column(docs, "tokens", "struct<ids: binary, n: long, decoded: string>", prepare)
 
 
 def shared_rules(docs: DataFrame, tokenizer_path: str):

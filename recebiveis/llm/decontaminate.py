@@ -12,14 +12,14 @@ Items are a stated query set.  They are sent to the executors in blocks of
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recebiveis.llm.words import LOWER, Words, slices
+from recebiveis.llm.words import LOWER, Words, with_text_column
 
 PIECE_WORDS = 5
 BLOCK_ITEMS = 20_000
@@ -34,25 +34,27 @@ class _PlainWords(Words):
     """Words in lower case with ASCII punctuation taken as blank."""
 
     def __init__(self, texts: pa.Array):
-        import pyarrow.compute as pc
-
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         _, bounds, data = texts.buffers()
         plain = _PLAIN[np.frombuffer(data, dtype=np.uint8)] if data else np.zeros(0, np.uint8)
-        super().__init__(pa.Array.from_buffers(pa.large_string(), len(texts), [None, bounds, pa.py_buffer(plain)], offset=texts.offset))
+        buffers = [None, bounds, pa.py_buffer(plain)]
+        super().__init__(pa.Array.from_buffers(pa.large_string(), len(texts), buffers, offset=texts.offset))
 
 
-def nearest_match(item: list[int], text: list[int]) -> tuple[int, int]:
+def nearest_match(item: list[int], text: list[int], whole: bool = False) -> tuple[int, int]:
     """The least edit distance of ``item`` to any run of ``text``, and where the first such run ends.
 
-    One step per word of ``text``: the column of the distance table is kept as
-    two bit vectors of its vertical differences (Myers 1999).
+    With ``whole``, ``item`` is compared with all of ``text`` instead.  One step
+    per word of ``text``: the column of the distance table is kept as two bit
+    vectors of its vertical differences (Myers 1999).
     """
     places: dict[int, int] = defaultdict(int)
     for at, word in enumerate(item):
         places[word] |= 1 << at
     size = len(item)
-    every, top = (1 << size) - 1, 1 << (size - 1)
+    if not size:
+        return (len(text), len(text)) if whole else (0, 0)
+    every, top, edge = (1 << size) - 1, 1 << (size - 1), int(whole)
     plus, minus, distance = every, 0, size
     best, best_end = size, 0
     for at, word in enumerate(text):
@@ -61,11 +63,11 @@ def nearest_match(item: list[int], text: list[int]) -> tuple[int, int]:
         across = (((same & plus) + plus) ^ plus) | same
         up, down = (minus | ~(across | plus)) & every, plus & across
         distance += bool(up & top) - bool(down & top)
-        up, down = (up << 1) & every, (down << 1) & every
+        up, down = (up << 1 | edge) & every, (down << 1) & every
         plus, minus = (down | ~(vertical | up)) & every, up & vertical
         if distance < best:
             best, best_end = distance, at + 1
-    return best, best_end
+    return (distance, len(text)) if whole else (best, best_end)
 
 
 class ItemSearch:
@@ -142,25 +144,18 @@ def with_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    docs = docs.drop("leaks").withColumn("leaks", F.array().cast(_LEAKS))
-    for block in range(blocks):
+    names = [f"_leaks_{block}" for block in range(blocks)]
+    for block, name in enumerate(names):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        docs = _search(docs, [(row["item_id"], row["text"]) for row in own])
-    return docs
+        docs = _search(docs, [(row["item_id"], row["text"]) for row in own], name)
+    return docs.withColumn("leaks", F.concat(*names)).drop(*names)
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str | None]]) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple[int, str | None]], name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = ItemSearch(shared.value)
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                at = rows.schema.get_field_index("leaks")
-                more = pieces.find(rows.column("text").cast(pa.string()))
-                leaks = [old + new for old, new in zip(rows.column(at).to_pylist(), more)]
-                columns = rows.columns
-                columns[at] = pa.array(leaks, _LEAKS_ARROW)
-                yield pa.RecordBatch.from_arrays(columns, rows.schema.names)
-
-    return docs.mapInArrow(search, docs.schema)
+    def prepare():
+        search = ItemSearch(shared.value)
+        return lambda texts: pa.array(search.find(texts), _LEAKS_ARROW)
+
+    return with_text_column(docs, name, _LEAKS, prepare)

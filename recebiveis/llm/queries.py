@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.llm.bpe_automaton import encode_documents
+from recebiveis.llm.bpe_automaton import with_token_ids
 from recebiveis.llm.decontaminate import with_leaks
 from recebiveis.llm.language import declared_language, fit_trigrams, host_of, identify, plain_text
 from recebiveis.llm.line_dedup import dedup_lines
+from recebiveis.llm.ngram_join import similar_documents
 from recebiveis.llm.page_diff import main_text
-from recebiveis.llm.repetition import judged, repetition
+from recebiveis.llm.passage_chains import repeated_passages
+from recebiveis.llm.repeat_groups import without_repeats
+from recebiveis.llm.repetition import with_repetition
 from recebiveis.llm.token_index import read_token_shards, write_token_shards
 from recebiveis.session import new_run_path
 from recebiveis.sources.tables import table_location
@@ -38,12 +41,12 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with digests of both."""
-    coded = encode_documents(corpus_table(spark, folder, "documents"), tokenizer_path())
-    return coded.select(
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return with_token_ids(docs, tokenizer_path(), decode=True).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        F.col("tokens.n").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("tokens.decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
 
@@ -57,17 +60,9 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's repetition figures and whether the quality rules keep it."""
-    return judged(repetition(corpus_table(spark, folder, "documents"))).select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        "kept",
-        "longest_repeat",
-    )
+    scored = with_repetition(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept longest_repeat".split()
+    return scored.select("doc_id", *[f"repetition.{name}" for name in names])
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +72,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its distance and place."""
-    found = with_leaks(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    found = with_leaks(docs, corpus_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
 
 
@@ -102,3 +98,19 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
         host.alias("host"),
     )
     return identify(texts.unionByName(sites), fit_trigrams(docs), ["doc_id", "page_id"])
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long byte strings that occur elsewhere too, as a digest."""
+    kept = without_repeats(corpus_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word n-grams."""
+    return similar_documents(corpus_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long passage that a document shares with another, a few words apart."""
+    return repeated_passages(corpus_table(spark, folder, "documents"))

@@ -11,15 +11,13 @@ shuffled and no document depends on another.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recebiveis.llm.suffixes import SuffixArray, closed, covered
-from recebiveis.llm.words import BLANK, Words, mix, slices
+from recebiveis.llm.words import BLANK, Words, mix, with_text_column
 
 MIN_REPEAT = 8  # words; shorter repeats are ordinary language
 MIN_WORDS = 20
@@ -29,10 +27,7 @@ MAX_LONGEST = 50  # words in a single repeat
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
-COLUMNS = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, longest_repeat long"
-)
+FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 
 
 def repeated_lines(text: str | None) -> int:
@@ -46,54 +41,42 @@ def repeated_lines(text: str | None) -> int:
     return again
 
 
-def _score(rows: pa.RecordBatch) -> pa.RecordBatch:
-    texts = rows.column("text")
+def _figures(texts: pa.Array) -> pa.Array:
     words = Words(texts)
-    counts, first = words.counts, words.first
     letters = ~BLANK[words.data] & ((words.data & 0xC0) != 0x80)
-    sums = np.concatenate([[0], np.cumsum(letters)])
-    marks = np.concatenate([[0], np.cumsum(SYMBOLS[words.data])])
+    letters, symbols = (np.concatenate([[0], np.cumsum(kind)]) for kind in (letters, SYMBOLS[words.data]))
     own = words.hash ^ mix(words.text.astype(np.uint64))  # so that no two documents share a word
-    symbols, source = closed(own, first)
+    codes, source = closed(own, words.first)
     lengths = np.zeros(len(words.start), dtype=np.int64)
     inside = source >= 0
-    lengths[source[inside]] = SuffixArray(symbols).longest_repeats()[inside]
+    lengths[source[inside]] = SuffixArray(codes).longest_repeats()[inside]
     starts = np.flatnonzero(lengths >= MIN_REPEAT)
     repeated = np.concatenate([[0], np.cumsum(covered(starts, lengths[starts], len(lengths)))])
-    longest = np.zeros(rows.num_rows, dtype=np.int64)
+    longest = np.zeros(len(texts), dtype=np.int64)
     np.maximum.at(longest, words.text, lengths)
     columns = [
-        rows.column("doc_id"),
-        counts,
-        np.diff(sums[words.bounds]),
-        np.diff(marks[words.bounds]),
+        words.counts,
+        np.diff(letters[words.bounds]),
+        np.diff(symbols[words.bounds]),
         [repeated_lines(text) for text in texts.to_pylist()],
-        np.diff(repeated[first]),
+        np.diff(repeated[words.first]),
         longest,
     ]
-    names = [part.split()[0] for part in COLUMNS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(x, type=pa.int64()) if not isinstance(x, pa.Array) else x for x in columns], names)
+    return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], FIGURES)
 
 
-def repetition(docs: DataFrame) -> DataFrame:
-    """Repetition figures per document: one row for each row of ``docs``.
+def with_repetition(docs: DataFrame) -> DataFrame:
+    """``docs`` with a struct column ``repetition`` of figures, ``base_failed`` and ``kept``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
-    or empty text has no words and all figures 0; repeated rows are scored
-    each by itself; a null id stays null.  An empty table gives no rows.
+    ``base_failed`` means too short, or repeats cover too much; ``kept`` that no
+    repeat is too long either.  A null or empty text has no words, all figures 0,
+    and is not kept; repeated rows are scored each by itself.  A column that is
+    called ``repetition`` is replaced.  An empty table gives no rows.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                yield _score(rows)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, COLUMNS)
-
-
-def judged(figures: DataFrame) -> DataFrame:
-    """Add ``base_failed`` (too short, or repeats cover too much) and ``kept`` (no repeat is too long either)."""
-    base = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
+    scored = with_text_column(docs, "repetition", f"struct<{', '.join(f'{name}: long' for name in FIGURES)}>", lambda: _figures)
+    n_words, repeated = F.col("repetition.n_words"), F.col("repetition.n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (repeated * 100 > n_words * MAX_REPEATED_PERCENT)
+    kept = ~failed & (F.col("repetition.longest_repeat") <= MAX_LONGEST)
+    return scored.withColumn(
+        "repetition", F.col("repetition").withField("base_failed", failed).withField("kept", kept)
     )
-    return figures.withColumn("base_failed", base).withColumn("kept", ~base & (F.col("longest_repeat") <= MAX_LONGEST))

@@ -7,11 +7,13 @@ slice size or the longest single text, whichever is larger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
@@ -21,7 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _RANDOM = np.random.RandomState(20240229)
-_BYTE_VALUES = _RANDOM.randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = _RANDOM.randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {}
@@ -56,6 +58,26 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(begin, end - begin)
 
 
+def with_text_column(docs: DataFrame, name: str, kind: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``docs`` with a column computed from ``text``, without a shuffle.
+
+    ``prepare`` runs once per task and returns a function from an array of texts
+    to an array of values.  A column that already has the name is replaced; the
+    others pass through as they are.
+    """
+    docs = docs.drop(name)
+    schema = docs.withColumn(name, F.lit(None).cast(kind)).schema
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = prepare()
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                values = compute(rows.column("text").cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, values], [*rows.schema.names, name])
+
+    return docs.mapInArrow(add, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes in one array, and each text's bounds in it; null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -106,7 +128,7 @@ class Words:
     @property
     def hash(self) -> np.ndarray:
         if self._hash is None:
-            self._hash = range_hashes(_BYTE_VALUES[self.data], self.start, self.end)
+            self._hash = range_hashes(BYTE_VALUES[self.data], self.start, self.end)
         return self._hash
 
     @property
