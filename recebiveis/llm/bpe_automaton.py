@@ -17,13 +17,14 @@ import hashlib
 import json
 import re
 from array import array
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recebiveis.llm.words import with_text_column
 
-MEMO_PIECES = 400_000
+MEMO_PIECES = 500_000
 MEMO_PIECE_BYTES = 64  # longer pieces rarely come back
 _START = -1
 
@@ -111,6 +112,22 @@ class TokenAutomaton:
         return ids[::-1]
 
 
+class _Memo(dict):
+    """A bounded memo: ``memo[key]`` computes what it doesn't hold, and a full one starts afresh."""
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, key):
+        found = self._compute(key)
+        if len(key) <= MEMO_PIECE_BYTES:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class PieceEncoder:
     """Token ids of blank-free pieces of text, by a tokenizer file's own rules.
 
@@ -144,8 +161,8 @@ class PieceEncoder:
         self._symbols = dict(enumerate(byte_symbols()))
         labels = {token: label for label, token in model["vocab"].items()} | {v: k for k, v in self.special.items()}
         self.labels = [labels.get(token, "").encode() for token in range(max(labels) + 1)]
-        self._words: dict[str, list[int]] = {}
-        self._pieces: dict[bytes, bytes] = {}
+        self._words = _Memo(self._encode_word, MEMO_PIECES // 2)
+        self._pieces = _Memo(self._piece, MEMO_PIECES)
 
     def _split(self, piece: str) -> list[str]:
         if self._knows_rule and self._latin.fullmatch(piece):
@@ -156,45 +173,23 @@ class PieceEncoder:
         normal = self._library.normalizer.normalize_str(piece)
         return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _word(self, word: str) -> list[int]:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = self._encode_word(word)
-            if len(word) <= MEMO_PIECE_BYTES:
-                if len(self._words) >= MEMO_PIECES:
-                    self._words.clear()
-                self._words[word] = ids
-        return ids
-
-    def piece(self, raw: bytes) -> bytes:
+    def _piece(self, raw: bytes) -> bytes:
         """A piece's ids as unsigned 32-bit integers."""
-        known = self._pieces.get(raw)
-        if known is not None:
-            return known
         ids, text, at = array("I"), raw.decode(), 0
         for mark in self._between.finditer(text):
             self._extend(ids, text[at : mark.start()])
             ids.append(self.special[mark.group()])
             at = mark.end()
         self._extend(ids, text[at:])
-        found = ids.tobytes()
-        if len(raw) <= MEMO_PIECE_BYTES:
-            if len(self._pieces) >= MEMO_PIECES:
-                self._pieces.clear()
-            self._pieces[raw] = found
-        return found
+        return ids.tobytes()
 
     def _extend(self, ids: array, text: str) -> None:
         for word in self._split(text) if text else ():
-            ids.extend(self._word(word))
+            ids.extend(self._words[word])
 
     def encode(self, text: bytes) -> bytes:
         """All ids of a text as unsigned 32-bit integers."""
-        pieces = text.split()
-        try:
-            return b"".join(map(self._pieces.__getitem__, pieces))
-        except KeyError:
-            return b"".join(map(self.piece, pieces))
+        return b"".join(map(self._pieces.__getitem__, text.split()))
 
     def decode(self, ids: bytes) -> bytes:
         """The labels of the arcs that the ids name, with a space between them."""
@@ -226,7 +221,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, decode: bool = False) -
         tool = encoder(rules.value)
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids = [tool.encode(text.encode() if text else b"") for text in texts.to_pylist()]
+            ids = [tool.encode(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
             decoded = [tool.decode(found).decode() if decode else None for found in ids]
             columns = [
                 pa.array(ids, pa.binary()),

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recebiveis.llm.prefilter import likely_among
 from recebiveis.llm.words import Words, mix, range_hashes, slices
 from recebiveis.operators.entities import connected_components
 from recebiveis.operators.lineage import materialize
@@ -276,8 +277,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("one"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("two"))
+    one, two = (
+        likely_among(sets, pairs.select(F.col(side).alias("doc_id"))).select(F.col("doc_id").alias(side), F.col("grams").alias(name))
+        for side, name in (("a", "one"), ("b", "two"))
+    )
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
 
 
@@ -312,13 +315,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     wanted = live.select("doc_id").distinct()
     sets = materialize(
-        _texts(docs).join(wanted, "doc_id", "left_semi").mapInArrow(collect, "doc_id long, grams binary").dropDuplicates(["doc_id"])
+        likely_among(_texts(docs), wanted)
+        .join(wanted, "doc_id")
+        .dropDuplicates(["doc_id"])
+        .mapInArrow(collect, "doc_id long, grams binary")
     )
-    starred = live.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    starred = materialize(live.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     links = materialize(_verified(starred, sets, percent))
     labels = _components(links)
     labelled = live.drop("hub").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    more = materialize(_verified(_unjoined(labelled, percent), sets, percent))
+    more = materialize(_verified(materialize(_unjoined(labelled, percent)), sets, percent))
     if more.limit(1).count():
         labels = _components(links.unionByName(more))
 

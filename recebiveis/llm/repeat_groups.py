@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recebiveis.llm.prefilter import likely_among
 from recebiveis.llm.suffixes import SuffixArray, closed, covered
 from recebiveis.llm.words import BYTE_VALUES, mix, range_hashes, slices, text_bytes
 from recebiveis.operators.lineage import materialize
@@ -213,7 +214,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     pieces = marked.filter("compared").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "first", "last", (F.col("copies") == 1).alias("wanted"))).alias("pieces")
     )
-    surroundings = texts.join(pieces, "doc_id").mapInArrow(
+    surroundings = likely_among(texts, pieces).join(pieces, "doc_id").mapInArrow(
         cut, "key long, doc_id long, first int, wanted boolean, piece binary"
     )
     partly = (

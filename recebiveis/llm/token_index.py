@@ -47,11 +47,13 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
         depth = int(tokens.max()).bit_length() or 1 if len(tokens) else 0
+        if depth <= 16:
+            tokens = tokens.astype(np.uint16)
         width = -(-len(tokens) // SAMPLE_BITS) * SAMPLE_BITS // 8
         planes = np.zeros((depth, width), dtype=np.uint8)
         zeros = []
         for level in range(depth):
-            bits = (tokens >> (depth - 1 - level)) & 1 != 0
+            bits = (tokens & (1 << (depth - 1 - level))).astype(bool)
             packed = np.packbits(bits)
             planes[level, : len(packed)] = packed
             zeros.append(len(tokens) - int(np.count_nonzero(bits)))
@@ -120,12 +122,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing the planes from the last to the first."""
-        found = np.zeros(self.size, dtype=np.uint32)
+        found = np.zeros(self.size, dtype=np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for level in range(len(self.zeros) - 1, -1, -1):
             bits = np.unpackbits(self.planes[level], count=self.size).view(bool)
             placed = np.empty_like(found)
             placed[~bits] = found[: self.zeros[level]]
-            placed[bits] = found[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            placed[bits] = found[self.zeros[level] :] | found.dtype.type(1 << (len(self.zeros) - 1 - level))
             found = placed
         return found
 
@@ -164,8 +166,8 @@ def write_token_shards(
         encoded: list[bytes] = []
         for batch in batches:
             for rows in slices(batch, "text"):
-                for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                    found = tool.encode(text.encode() if text else b"") + end
+                for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").cast(pa.binary()).to_pylist()):
+                    found = tool.encode(text or b"") + end
                     if ids and size + len(found) // 4 > shard_tokens:
                         yield _shard(part, before, ids, encoded)
                         before, size, ids, encoded = before + size, 0, [], []
