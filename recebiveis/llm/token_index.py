@@ -40,16 +40,15 @@ class WaveletMatrix:
 
     def __init__(self, size: int, zeros: list[int], planes: bytes, samples: bytes):
         self.size, self.zeros = size, [int(count) for count in zeros]
-        depth = max(1, len(self.zeros))
-        self.planes = np.frombuffer(planes, dtype=np.uint8).reshape(depth if self.zeros else 0, -1)
-        self.samples = np.frombuffer(samples, dtype="<u4").reshape(self.planes.shape[0], -1)
+        self.planes = np.frombuffer(planes, dtype=np.uint8).reshape(len(self.zeros), -1)
+        self.samples = np.frombuffer(samples, dtype="<u4").reshape(len(self.zeros), -1)
 
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
-        depth = int(tokens.max()).bit_length() or 1 if len(tokens) else 0
+        size, depth = len(tokens), max(1, int(tokens.max(initial=0)).bit_length())
         if depth <= 16:
             tokens = tokens.astype(np.uint16)
-        width = -(-len(tokens) // SAMPLE_BITS) * SAMPLE_BITS // 8
+        width = max(1, -(-size // SAMPLE_BITS)) * SAMPLE_BITS // 8
         planes = np.zeros((depth, width), dtype=np.uint8)
         zeros = []
         for level in range(depth):
@@ -60,7 +59,7 @@ class WaveletMatrix:
             tokens = np.concatenate([tokens[~bits], tokens[bits]])
         ones = np.bitwise_count(planes).reshape(depth, -1, SAMPLE_BITS // 8).sum(axis=2, dtype=np.uint64)
         samples = (np.cumsum(ones, axis=1) - ones).astype("<u4")
-        return cls(len(bits) if depth else 0, zeros, planes.tobytes(), samples.tobytes())
+        return cls(size, zeros, planes.tobytes(), samples.tobytes())
 
     def _ones(self, level: int, at: int) -> int:
         """Set bits before ``at`` on a plane."""
