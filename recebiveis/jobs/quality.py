@@ -27,10 +27,8 @@ def validate_operations(spark: SparkSession, folder: str) -> DataFrame:
     checked = quality.with_reasons(Sources(spark, folder).operations)
     path = new_run_path(spark, "operations_validated")
     checked.write.partitionBy("valido").parquet(path)
-    clean = spark.read.parquet(f"{path}/valido=true").withColumn("valido", F.lit(True))
-    held = spark.read.parquet(f"{path}/valido=false").withColumn("valido", F.lit(False))
-    columns = ["id_operacao", "carregado_em", "valido", "motivos"]
-    return clean.select(*columns).unionByName(held.select(*columns))
+    # With a declared schema a verdict that no row has needs no folder.
+    return spark.read.schema(checked.schema).parquet(path).select("id_operacao", "carregado_em", "valido", "motivos")
 
 
 VALIDATE_OPERATIONS_SQL = f"""

@@ -134,7 +134,8 @@ GROUP BY cedente, gerente, etapa
 
 
 def group_summary_adaptive(spark: SparkSession, folder: str) -> DataFrame:
-    keys = ["captador", *aggregate.SUMMARY_KEYS]
+    named = [c for c in Sources(spark, folder).operations.columns if c == "captador"]
+    keys = [*named, *aggregate.SUMMARY_KEYS]
     return aggregate.lines_from_partials(_partials(spark, folder, keys), keys)
 
 

@@ -116,19 +116,6 @@ def group_summary(rows: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
     return lines_from_partials(partial_measures(rows, keys), keys)
 
 
-def summary_keys(rows: DataFrame) -> list[str]:
-    """The grouping key the schema calls for: originator first when present."""
-    keys = list(SUMMARY_KEYS)
-    if "captador" in rows.columns:
-        keys = ["captador"] + keys
-    return keys
-
-
-def group_summary_adaptive(rows: DataFrame) -> DataFrame:
-    """The summary shaped by the schema (originator key, optional term)."""
-    return group_summary(rows, summary_keys(rows))
-
-
 def grand_totals(rows: DataFrame) -> DataFrame:
     """Total discount and gross value over every row, null keys included."""
     return rows.agg(

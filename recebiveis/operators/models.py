@@ -2,15 +2,12 @@
 
 * Discount rate against term per stage: ordinary least squares from the
   ``regr_*`` aggregates (one pass, partial aggregation per stage).
-* Monthly gross value forecast per desk, from the desk's dense monthly
-  history (months without operations count as 0): by default the mean of
-  the last 24 months (held out on the last quarter of the test tables it
-  beat both the last month and the whole-history mean, while a linear trend
-  did worse than either); a least-squares linear trend is available as
-  ``method="tendencia_linear"``.
-* Operation anomaly flags: robust z-scores against the client and stage's
-  median and median absolute deviation (both from ``percentile_approx``
-  sketches), the modified z-score rule |z| > 3.5.
+* Monthly gross value forecast per desk, from its whole dense monthly history
+  (months without operations count as 0): a mean whose weights halve with
+  every year of age, or a least-squares line with ``method="tendencia_linear"``.
+* Operation anomaly flags: robust z-scores on a log scale against the median
+  and quartiles of the client and stage, drawn towards those of the stage the
+  fewer operations the client has there.
 """
 
 from __future__ import annotations
@@ -21,12 +18,11 @@ from pyspark.sql import functions as F
 from recebiveis.functions.dates import month_label
 from recebiveis.operators.lineage import materialize
 
-MIN_TREND_MONTHS = 3
 FORECAST_HORIZON = 3
-LEVEL_MONTHS = 24
-ANOMALY_Z = 3.5
-MIN_GROUP_ROWS = 8
-MAD_SCALE = 0.6745
+HALF_LIFE_MONTHS = 12
+ANOMALY_Z = 5.0
+STAGE_ROWS = 20.0  # what a stage's own figures count for, in operations
+QUARTILE_SIGMAS = 1.349  # distance of the quartiles of a normal distribution
 QUANTILE_ACCURACY = 10_000
 
 
@@ -75,45 +71,38 @@ def gross_value_forecast(rows: DataFrame, horizon: int = FORECAST_HORIZON, metho
 
 
 def forecast_from_monthly(
-    monthly: DataFrame, horizon: int = FORECAST_HORIZON, method: str = "media_movel", level_months: int = LEVEL_MONTHS
+    monthly: DataFrame, horizon: int = FORECAST_HORIZON, method: str = "media_movel"
 ) -> DataFrame:
     """:func:`gross_value_forecast` from gross value per (gerente, mes_ini).
 
-    ``media_movel`` forecasts every coming month at the mean of the last
-    ``level_months`` months; ``tendencia_linear`` extends a least-squares
-    line over the whole history (a desk with fewer than three months falls
-    back to its mean).
+    Every desk is forecast for the months after the last one of all desks.
+    ``media_movel`` is the desk's weighted mean; ``tendencia_linear`` extends a
+    least-squares line (one month alone gives a level line).
     """
     if method not in ("media_movel", "tendencia_linear"):
         raise ValueError(f"unknown forecast method {method!r}")
     monthly = materialize(monthly.filter(F.col("gerente").isNotNull() & F.col("mes_ini").isNotNull()))
-    spans = monthly.groupBy("gerente").agg(F.min("mes_ini").alias("_first"), F.max("mes_ini").alias("_last"))
-    grid = spans.select(
-        "gerente", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("mes_ini")
-    )
+    end = monthly.agg(F.max("mes_ini")).first()[0]
+    spans = monthly.groupBy("gerente").agg(F.min("mes_ini").alias("_first"))
+    last = F.lit(end).cast(monthly.schema["mes_ini"].dataType)
+    grid = spans.select("gerente", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("mes_ini"))
     dense = grid.join(monthly, ["gerente", "mes_ini"], "left").select(
         "gerente",
         _month_index(F.col("mes_ini")).alias("t"),
         F.coalesce(F.col("valor"), F.lit(0)).cast("double").alias("v"),
     )
-    last = dense.groupBy("gerente").agg(F.max("t").alias("_t_last"))
-    recent = dense.join(last, "gerente").filter(F.col("t") > F.col("_t_last") - level_months)
-    level = recent.groupBy("gerente").agg(F.avg("v").alias("nivel"))
+    weight = F.pow(F.lit(0.5), (_month_index(last) - F.col("t")) / HALF_LIFE_MONTHS)
     fit = dense.groupBy("gerente").agg(
         F.count(F.lit(1)).alias("n_meses"),
         F.max("t").alias("t_last"),
-        F.avg("v").alias("media"),
+        (F.sum(F.col("v") * weight) / F.sum(weight)).alias("nivel"),
         F.regr_slope("v", "t").alias("slope"),
         F.regr_intercept("v", "t").alias("intercept"),
-    ).join(level, "gerente")
+    )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("passo"))
     t_future = F.col("t_last") + F.col("passo")
-    if method == "media_movel":
-        forecast, label = F.col("nivel"), F.lit("media_movel")
-    else:
-        trend = F.col("n_meses") >= MIN_TREND_MONTHS
-        forecast = F.when(trend, F.col("intercept") + F.col("slope") * t_future).otherwise(F.col("media"))
-        label = F.when(trend, F.lit("tendencia_linear")).otherwise(F.lit("media"))
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * t_future, F.col("nivel"))
+    forecast, label = (F.col("nivel") if method == "media_movel" else trend), F.lit(method)
     month = F.make_date((t_future / 12).cast("int"), (t_future % 12 + 1).cast("int"), F.lit(1))
     return ahead.select(
         "gerente",
@@ -126,46 +115,54 @@ def forecast_from_monthly(
 
 
 def operation_anomaly_flags(rows: DataFrame) -> DataFrame:
-    """Every dated operation with robust z-scores against its client and stage.
+    """Every operation with robust z-scores against its client and stage.
 
-    ``rows`` is W carrying ``id_operacao`` and ``carregado_em``.  A measure is
-    unusual when its modified z-score exceeds 3.5 in a group of at least 8
-    rows with a non-zero deviation.
+    ``rows`` is W carrying ``id_operacao`` and ``carregado_em``.  Discount rate,
+    term and gross value are scored on a log scale; a measure is unusual when
+    its score exceeds ``ANOMALY_Z`` either way.  A missing measure, or one that
+    never varies, has no score.  Rows without a client, stage or date are scored
+    as well; those without a client form one client.
     """
-    base = rows.filter(F.col("data").isNotNull() & F.col("cedente").isNotNull() & F.col("etapa").isNotNull()).withColumn(
-        "taxa",
-        F.when(F.col("valor_bruto") > 0, F.col("valor_desagio").cast("double") / F.col("valor_bruto").cast("double")),
-    ).withColumn("prazo", F.col("prazo_medio").cast("double")).withColumn("valor", F.col("valor_bruto").cast("double"))
-    measures = ["taxa", "prazo", "valor"]
-    keys = ["cedente", "etapa"]
-    # One row per client and stage each; computed once and shared.
-    medians = materialize(
-        base.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.percentile_approx(m, 0.5, QUANTILE_ACCURACY).alias(f"_med_{m}") for m in measures],
-        )
+    value, term = F.col("valor_bruto").cast("double"), F.col("prazo_medio").cast("double")
+    measures = {
+        "taxa": F.when(value > 0, F.col("valor_desagio").cast("double") / value * 1000),
+        "prazo": term,
+        "valor": value,
+    }
+    logs = {name: F.signum(one) * F.log1p(F.abs(one)) for name, one in measures.items()}
+    base = rows.select(
+        "id_operacao", "carregado_em", "cedente", "gerente", "etapa",
+        F.coalesce("cedente", F.lit("")).alias("_c"), F.coalesce("etapa", F.lit("")).alias("_e"),
+        *[one.alias(name) for name, one in logs.items()],
     )
-    centred = base.join(medians, keys)
-    deviations = materialize(
-        centred.groupBy(*keys).agg(
-            *[
-                F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, QUANTILE_ACCURACY).alias(f"_mad_{m}")
-                for m in measures
-            ]
-        )
+
+    def quartiles(prefix: str) -> list:
+        return [
+            F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), QUANTILE_ACCURACY).alias(prefix + name)
+            for name in measures
+        ]
+
+    stages = base.groupBy("_e").agg(*quartiles("_stage_"))
+    clients = base.groupBy("_c", "_e").agg(F.count(F.lit(1)).alias("_n"), *quartiles("_own_")).join(stages, "_e")
+
+    def blended(own, stage):
+        return (F.coalesce(own, stage) * F.col("_n") + stage * STAGE_ROWS) / (F.col("_n") + STAGE_ROWS)
+
+    norms = clients.select(
+        "_c", "_e",
+        *[blended(F.col(f"_own_{m}")[1], F.col(f"_stage_{m}")[1]).alias(f"_mid_{m}") for m in measures],
+        *[
+            blended(*(F.col(p + m)[2] - F.col(p + m)[0] for p in ("_own_", "_stage_"))).alias(f"_wide_{m}")
+            for m in measures
+        ],
     )
-    scored = centred.join(deviations, keys)
+    scored = base.join(norms, ["_c", "_e"])
     zs = {
-        m: F.when(
-            (F.col("_n") >= MIN_GROUP_ROWS) & (F.col(f"_mad_{m}") > 0),
-            F.lit(MAD_SCALE) * (F.col(m) - F.col(f"_med_{m}")) / F.col(f"_mad_{m}"),
-        )
+        m: F.when(F.col(f"_wide_{m}") > 0, QUARTILE_SIGMAS * (F.col(m) - F.col(f"_mid_{m}")) / F.col(f"_wide_{m}"))
         for m in measures
     }
     labels = {"taxa": "desagio", "prazo": "prazo", "valor": "valor_bruto"}
-    reasons = F.array_compact(
-        F.array(*[F.when(F.abs(zs[m]) > ANOMALY_Z, F.lit(labels[m])) for m in measures])
-    )
+    reasons = F.array_compact(F.array(*[F.when(F.abs(zs[m]) > ANOMALY_Z, F.lit(labels[m])) for m in measures]))
     return scored.select(
         "id_operacao",
         "carregado_em",

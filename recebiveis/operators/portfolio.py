@@ -157,7 +157,9 @@ def client_churn_from_partials(partials: DataFrame) -> DataFrame:
     )
     before = active.select("gerente", "cedente", F.add_months("_m", 1).alias("_m")).withColumn("_was", F.lit(True))
     now = active.withColumn("_is", F.lit(True))
-    both = now.join(before, ["gerente", "cedente", "_m"], "full_outer")
+    # Nothing is known about the month after the data's last one.
+    end = active.agg(F.max("_m")).first()[0]
+    both = now.join(before, ["gerente", "cedente", "_m"], "full_outer").filter(F.col("_m") <= F.lit(end))
     return both.groupBy("gerente", "_m").agg(
         F.count(F.when(F.col("_is"), F.lit(1))).cast("bigint").alias("n_clientes"),
         F.count(F.when(F.col("_is") & F.col("_was").isNull(), F.lit(1))).cast("bigint").alias("novos"),

@@ -20,7 +20,7 @@ from recebiveis.operators.joins import broadcast_if_small
 REASON_KEY = "chave_invalida"
 REASON_DATE = "data_invalida"
 REASON_VALUE = "valor_ausente"
-TAX_ID_SHAPE = r"^([0-9]{11}|[0-9]{14})$"
+TAX_ID_SHAPE = r"^([0-9]{11}|[0-9]{14})\z"
 
 
 def with_reasons(operations: DataFrame) -> DataFrame:

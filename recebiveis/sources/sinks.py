@@ -13,7 +13,7 @@ Nulls are written as ``\\N``, so they stay distinct from empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,20 @@ CSV_OPTIONS = {
 }
 
 
+def escape_breaks(text: Column) -> Column:
+    """The text on one line: line breaks as ``\\n`` and ``\\r``, a backslash doubled."""
+    return F.replace(F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def restore_breaks(text: Column) -> Column:
+    """Undo :func:`escape_breaks`."""
+    parts = F.transform(
+        F.split(text, r"\\\\", -1),
+        lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+    )
+    return F.when(text.isNotNull(), F.array_join(parts, "\\"))
+
+
 def header_names(df: DataFrame) -> dict[str, str]:
     """Column name -> written header (its label, or the name itself)."""
     return {f.name: f.metadata.get("label", f.name) for f in df.schema.fields}
@@ -66,7 +80,10 @@ def write_published(
     staged = df.withColumn(folder_column, F.col(partition_column))
     order = [folder_column, *order_columns]
     ordered = staged.repartitionByRange(*order).sortWithinPartitions(*order)
-    renamed = ordered.select(*[F.col(c).alias(headers[c]) for c in written], folder_column)
+    kinds = dict(ordered.dtypes)
+    # One row per line keeps large files splittable for readers.
+    lines = {c: escape_breaks(F.col(c)) if kinds[c] == "string" else F.col(c) for c in written}
+    renamed = ordered.select(*[lines[c].alias(headers[c]) for c in written], folder_column)
     (
         renamed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,7 +107,9 @@ def read_published(
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
     return df.select(
         *[
-            F.col(labels[c]).alias(c, metadata={"label": labels[c]}) if c in labels else F.col(c)
+            restore_breaks(F.col(labels[c])).alias(c, metadata={"label": labels[c]})
+            if c in labels
+            else restore_breaks(F.col(c)).alias(c)
             for c in columns
         ]
     )

@@ -2,8 +2,8 @@
 
 After each batch is merged, the report summary and the per-user totals are
 rebuilt from the current state (so a corrected operation's old contribution
-is withdrawn) and written as ``version=<batch id>`` of their table; readers
-take the highest version.  Writing a version is idempotent, so a
+is withdrawn) and written as ``version=<state version>`` of their table; readers
+take the last version recorded, which may have no rows.  Writing a version is idempotent, so a
 re-delivered batch leaves the same result.
 """
 
@@ -18,7 +18,7 @@ from recebiveis.operators.aggregate import SUMMARY_KEYS, lines_from_partials
 from recebiveis.operators.filters import ReportFilters
 from recebiveis.operators.pushdown import eager_partials
 from recebiveis.plans.users import totals_per_user
-from recebiveis.streaming.state import CurrentStateTable
+from recebiveis.streaming.state import CurrentStateTable, is_missing_path
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
@@ -29,17 +29,20 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
         .partitionBy("version")
         .parquet(path)
     )
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(f"{path}_versions")
 
 
 def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The highest written version of a versioned table (empty when none)."""
+    """The last recorded version of a versioned table (empty when none, or when it has no rows)."""
     full = T.StructType(list(schema.fields)).add("version", "long")
     try:
-        stored = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+        last = spark.read.schema("version long").parquet(f"{path}_versions").agg(F.max("version")).first()[0]
+        return spark.read.schema(full).parquet(path).filter(F.col("version") == last).drop("version")
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
-    latest = stored.agg(F.max("version").alias("version"))
-    return stored.join(latest, "version", "left_semi").drop("version")
 
 
 def summary_refresher(client_managers: DataFrame, aliases: DataFrame, path: str):

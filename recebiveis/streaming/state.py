@@ -1,12 +1,11 @@
 """A current-state table of operations keyed by ``id_operacao``.
 
 Rows live in hash buckets of the id; each merge writes new versions of only
-the buckets it touches, into ``bucket=<b>/version=<batch id>``.  Readers take
-the highest version of every bucket.  A merge for batch ``n`` reads only
-versions below ``n`` and overwrites exactly the ``version=n`` folders, so
-re-running a batch after a crash (Structured Streaming re-delivers the last
-uncommitted batch with the same id) rewrites the same result: it is never
-applied twice, and nothing is lost.
+the buckets it touches, into ``bucket=<b>/version=<v>``.  Readers take the
+highest version of every bucket.  Versions are counted by the table itself,
+so streams with a new checkpoint go on where others ended.  Merging a batch
+again (Structured Streaming re-delivers the last uncommitted one) gives the
+same rows, as only later ones replace what is stored.
 
 Merge rule: an id not yet stored is inserted; a stored row is replaced only
 by a row with a later ``carregado_em``; an equal or earlier one changes
@@ -24,6 +23,11 @@ from recebiveis.operators.versions import current_version
 from recebiveis.sources.schemas import OPERATIONS
 
 DEFAULT_BUCKETS = 16
+WRITERS_PER_BUCKET = 64  # tasks that a large bucket is spread over
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 class CurrentStateTable:
@@ -39,15 +43,15 @@ class CurrentStateTable:
     def _all_versions(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             # Nothing merged yet.
             return self.spark.createDataFrame([], self.schema)
 
-    def read(self, below_version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows (optionally as of before ``below_version``, in some buckets)."""
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, optionally of some buckets only."""
         stored = self._all_versions()
-        if below_version is not None:
-            stored = stored.filter(F.col("version") < below_version)
         if buckets is not None:
             stored = stored.filter(F.col("bucket").isin(buckets))
         latest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
@@ -59,25 +63,26 @@ class CurrentStateTable:
     def bucket_of(self, id_col) -> F.Column:
         return F.pmod(F.xxhash64(id_col), F.lit(self.buckets)).cast("int")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Merge one batch of landed rows; returns the buckets it rewrote."""
+    def merge(self, batch: DataFrame) -> int | None:
+        """Merge one batch of landed rows; returns the version it wrote, if it had any rows."""
         incoming = current_version(batch.select(*OPERATIONS.fieldNames())).withColumn(
             "bucket", self.bucket_of(F.col("id_operacao"))
         )
         # At most `buckets` values: the list of folders this batch rewrites.
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
         if not touched:
-            return []
-        stored = self.read(below_version=batch_id, buckets=touched).drop("version")
+            return None
+        version = (self._all_versions().agg(F.max("version")).first()[0] or 0) + 1
+        stored = self.read(touched).drop("version")
         merged = current_version(stored.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn(
             "bucket", self.bucket_of(F.col("id_operacao"))
         )
         (
-            merged.withColumn("version", F.lit(batch_id).cast("long"))
-            .repartition("bucket")
+            merged.withColumn("version", F.lit(version).cast("long"))
+            .repartition(F.pmod(F.xxhash64("id_operacao"), F.lit(self.buckets * WRITERS_PER_BUCKET)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "version")
             .parquet(self.path)
         )
-        return touched
+        return version

@@ -38,9 +38,9 @@ def start_upsert(
     callbacks = list(after_merge or [])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-        for callback in callbacks:
-            callback(table, batch_id)
+        version = table.merge(batch)
+        for callback in callbacks if version else ():
+            callback(table, version)
 
     stream = read_stream(spark, folder, "fato_operacoes", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)

@@ -147,72 +147,55 @@ def test_entity_resolution_follows_long_chains(spark):
 
 
 def test_forecast_recovers_an_exact_trend(spark):
-    # Made-up monthly operations on a straight line, plus a desk with two months.
-    rows = []
-    for m in range(12):
-        day = dt.datetime(2023 + (m // 12), m % 12 + 1, 10)
-        rows.append(("D1", day, D(str(1000 + 50 * m))))
-    rows.append(("D2", dt.datetime(2024, 1, 3), D("10")))
-    rows.append(("D2", dt.datetime(2024, 2, 3), D("30")))
+    # Made-up monthly operations: a straight line, and a desk idle in the last month.
+    rows = [("D1", dt.datetime(2023, month, 10), D(str(950 + 50 * month))) for month in range(1, 13)]
+    rows.append(("D2", dt.datetime(2023, 11, 3), D("30")))
     df = spark.createDataFrame(rows, "gerente string, data timestamp_ntz, valor_bruto decimal(18,2)")
     trend = models.gross_value_forecast(df, horizon=2, method="tendencia_linear").collect()
-    got = {(r.gerente, r.mes): r for r in trend}
-    assert got[("D1", "2024-01")].valor_previsto == pytest.approx(1600.0)
-    assert got[("D1", "2024-02")].valor_previsto == pytest.approx(1650.0)
-    assert got[("D1", "2024-01")].metodo == "tendencia_linear"
-    assert got[("D2", "2024-03")].valor_previsto == pytest.approx(20.0)
-    assert got[("D2", "2024-03")].metodo == "media"
+    got = {(r.gerente, r.mes): r.valor_previsto for r in trend}
+    assert set(got) == {(desk, month) for desk in ("D1", "D2") for month in ("2024-01", "2024-02")}
+    assert got["D1", "2024-01"] == pytest.approx(1600.0) and got["D1", "2024-02"] == pytest.approx(1650.0)
+    assert got["D2", "2024-01"] == pytest.approx(-30.0)
     level = {(r.gerente, r.mes): r for r in models.gross_value_forecast(df, horizon=2).collect()}
-    assert level[("D1", "2024-01")].valor_previsto == pytest.approx(sum(1000 + 50 * m for m in range(12)) / 12)
-    assert level[("D1", "2024-01")].metodo == "media_movel"
-    assert level[("D2", "2024-04")].valor_previsto == pytest.approx(20.0)
-
-
-def test_forecast_beats_last_value_on_held_out_months(spark):
-    path = folder("sf0.01")
-    rows = load_working_rows(spark, path).filter("data IS NOT NULL AND gerente IS NOT NULL")
-    cutoff = dt.datetime(2024, 7, 1)
-    history = rows.filter(F.col("data") < F.lit(cutoff))
-    forecast = {(r.gerente, r.mes): r.valor_previsto for r in models.gross_value_forecast(history, horizon=3).collect()}
-    actual = (
-        rows.filter(F.col("data") >= F.lit(cutoff))
-        .groupBy("gerente", F.date_format("data", "yyyy-MM").alias("mes"))
-        .agg(F.sum("valor_bruto").cast("double").alias("v"))
-        .toPandas()
-    )
-    actual = actual[actual["mes"].isin(["2024-07", "2024-08", "2024-09"])]
-    monthly = (
-        history.groupBy("gerente", F.date_format("data", "yyyy-MM").alias("mes"))
-        .agg(F.sum("valor_bruto").cast("double").alias("v"))
-        .toPandas()
-    )
-    last_value = monthly.sort_values("mes").groupby("gerente").tail(1).set_index("gerente")["v"].to_dict()
-    pairs = [(forecast[(g, m)], last_value[g], v) for g, m, v in actual.itertuples(index=False) if (g, m) in forecast]
-    assert len(pairs) > 0 and all(np.isfinite([f for f, _, _ in pairs]))
-    model_error = sum(abs(f - v) for f, _, v in pairs)
-    naive_error = sum(abs(n - v) for _, n, v in pairs)
-    assert model_error < naive_error
-
-
-def test_anomaly_flags_match_a_direct_robust_z(spark):
-    # Made-up operations: ten ordinary ones and one with an outlying value.
+    weights = [0.5 ** (age / 12) for age in range(11, -1, -1)]
+    mean = sum(w * (950 + 50 * m) for m, w in enumerate(weights, 1)) / sum(weights)
+    assert level["D1", "2024-01"].valor_previsto == pytest.approx(mean)
+    assert level["D2", "2024-02"].valor_previsto == pytest.approx(30 * weights[-2] / sum(weights[-2:]))
+
+
+def test_forecast_beats_last_value_on_held_out_quarters(spark):
+    rows = load_working_rows(spark, folder("sf0.01")).filter("data IS NOT NULL AND gerente IS NOT NULL")
+    months = rows.groupBy("gerente", F.trunc("data", "month").alias("mes_ini")).agg(F.sum("valor_bruto").alias("valor"))
+    table = months.toPandas().astype({"valor": float})
+    table["mes"] = table["mes_ini"].astype(str).str[:7]
+    model_error = naive_error = 0.0
+    for cutoff in ("2023-04", "2023-10", "2024-04"):
+        history = months.filter(F.date_format("mes_ini", "yyyy-MM") < cutoff)
+        known = table[table["mes"] < cutoff].sort_values("mes").groupby("gerente").tail(1).set_index("gerente")["valor"]
+        actual = table.set_index(["gerente", "mes"])["valor"].to_dict()
+        for row in models.forecast_from_monthly(history).collect():
+            if (row.gerente, row.mes) in actual:
+                model_error += abs(row.valor_previsto - actual[row.gerente, row.mes])
+                naive_error += abs(known[row.gerente] - actual[row.gerente, row.mes])
+    assert 0 < model_error < naive_error
+
+
+def test_anomaly_flags_score_every_operation(spark):
+    # Made-up operations: ordinary ones, one with an outlying value, and one without client, stage and date.
     base = dt.datetime(2024, 1, 1)
     rows = [
         (i, base, "C", "X", "PAGO", base, D("30"), D(str(10 + i % 3)), D(str(1000 + 10 * i)))
-        for i in range(10)
+        for i in range(40)
     ]
-    rows.append((99, base, "C", "X", "PAGO", base, D("30"), D("10"), D("90000")))
+    rows.append((99, base, "NEW", "X", "PAGO", base, D("30"), D("10"), D("90000")))
+    rows.append((100, base, None, None, None, None, None, None, None))
     df = spark.createDataFrame(
         rows,
         "id_operacao long, carregado_em timestamp_ntz, cedente string, gerente string, etapa string, "
         "data timestamp_ntz, prazo_medio decimal(9,2), valor_desagio decimal(18,2), valor_bruto decimal(18,2)",
     )
     got = {r.id_operacao: r for r in models.operation_anomaly_flags(df).collect()}
-    values = sorted(float(r[-1]) for r in rows)
-    med = values[math.ceil(0.5 * len(values)) - 1]
-    devs = sorted(abs(v - med) for v in values)
-    mad = devs[math.ceil(0.5 * len(devs)) - 1]
-    assert got[99].z_valor_bruto == pytest.approx(0.6745 * (90000 - med) / mad)
-    assert "valor_bruto" in got[99].motivos and got[99].anomala
-    assert not any(got[i].anomala for i in range(10))
-    assert got[0].z_prazo is None
+    assert len(got) == len(rows)
+    assert got[99].anomala and "valor_bruto" in got[99].motivos
+    assert [i for i in got if got[i].anomala] == [99]
+    assert got[0].z_prazo is None and got[100].z_valor_bruto is None
