@@ -60,7 +60,7 @@ def date_condition(data: Column, dates: DateFilter) -> Column | None:
         raise ValueError(f"unknown date mode {dates.mode!r}")
     if dates.lo is None or dates.hi is None:
         raise ValueError("range mode needs both lo and hi")
-    # On the timestamp itself, so the bound reaches the scan as a range.
+    # On the timestamp itself, so a source that stores one can use the range.
     lo = F.lit(_dt.datetime.combine(dates.lo, _dt.time())).cast("timestamp_ntz")
     hi = F.lit(_dt.datetime.combine(dates.hi + _dt.timedelta(days=1), _dt.time())).cast("timestamp_ntz")
     return (data >= lo) & (data < hi)
