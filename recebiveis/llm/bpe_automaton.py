@@ -113,16 +113,24 @@ class TokenAutomaton:
 
 
 class _Memo(dict):
-    """A bounded memo: ``memo[key]`` computes what it doesn't hold, and a full one starts afresh."""
+    """A bounded memo: ``memo[key]`` computes what it doesn't hold.
+
+    A full one sets its entries aside and starts afresh; those asked for again
+    before it is next full come back, the others go.
+    """
 
     def __init__(self, compute: Callable, limit: int):
         super().__init__()
         self._compute, self._limit = compute, limit
+        self._aside: dict = {}
 
     def __missing__(self, key):
-        found = self._compute(key)
+        found = self._aside.pop(key, None)
+        if found is None:
+            found = self._compute(key)
         if len(key) <= MEMO_PIECE_BYTES:
             if len(self) >= self._limit:
+                self._aside = dict(self)
                 self.clear()
             self[key] = found
         return found
@@ -161,7 +169,7 @@ class PieceEncoder:
         self._symbols = dict(enumerate(byte_symbols()))
         labels = {token: label for label, token in model["vocab"].items()} | {v: k for k, v in self.special.items()}
         self.labels = [labels.get(token, "").encode() for token in range(max(labels) + 1)]
-        self._words = _Memo(self._encode_word, MEMO_PIECES // 2)
+        self._words = _Memo(lambda word: array("I", self._encode_word(word)).tobytes(), MEMO_PIECES)
         self._pieces = _Memo(self._piece, MEMO_PIECES)
 
     def _split(self, piece: str) -> list[str]:
@@ -175,17 +183,20 @@ class PieceEncoder:
 
     def _piece(self, raw: bytes) -> bytes:
         """A piece's ids as unsigned 32-bit integers."""
-        ids, text, at = array("I"), raw.decode(), 0
+        if self._knows_rule and raw.isalpha():  # ASCII letters only: a single word
+            return self._words[raw.lower().decode()]
+        text = raw.decode()
+        ids, at = [], 0
         for mark in self._between.finditer(text):
-            self._extend(ids, text[at : mark.start()])
-            ids.append(self.special[mark.group()])
+            ids.append(self._plain(text[at : mark.start()]))
+            ids.append(array("I", [self.special[mark.group()]]).tobytes())
             at = mark.end()
-        self._extend(ids, text[at:])
-        return ids.tobytes()
+        ids.append(self._plain(text[at:]))
+        return b"".join(ids)
 
-    def _extend(self, ids: array, text: str) -> None:
-        for word in self._split(text) if text else ():
-            ids.extend(self._words[word])
+    def _plain(self, text: str) -> bytes:
+        """The ids of text that holds no special token."""
+        return b"".join(map(self._words.__getitem__, self._split(text))) if text else b""
 
     def encode(self, text: bytes) -> bytes:
         """All ids of a text as unsigned 32-bit integers."""
