@@ -7,6 +7,8 @@ class of Java regular expressions.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +36,16 @@ def digits_only(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-# Accented Latin letters used in Portuguese and their base letters, in order.
-ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
-UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
+def accented_letters() -> dict[str, str]:
+    """Letters that carry marks (accents, tilde, cedilla), each with its base letter."""
+    parts = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x2000)}
+    return {c: p[0] for c, p in parts.items() if len(p) > 1 and all(map(unicodedata.combining, p[1:]))}
+
+
+_BASE_LETTERS = accented_letters()
 
 
 def folded_upper(text: Column) -> Column:
-    """Like :func:`collapsed_upper`, with Portuguese accents removed."""
-    return F.translate(collapsed_upper(text), ACCENTED, UNACCENTED)
+    """Like :func:`collapsed_upper`, with accents removed, stored within the letter or after it."""
+    based = F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return collapsed_upper(F.regexp_replace(based, r"\p{Mn}+", ""))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recebiveis.jobs.reports import load_partials
-from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, WHITE_SPACE_CLASS, parse_date_sql, strip_upper_sql
+from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, WHITE_SPACE_CLASS, folded_upper_sql, parse_date_sql, strip_upper_sql
 from recebiveis.operators import quality
 from recebiveis.session import new_run_path
 from recebiveis.sources.tables import Sources
@@ -201,21 +201,11 @@ def stage_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stage_spelling_variants(Sources(spark, folder).operations)
 
 
-def _stage_variants_sql() -> str:
-    from recebiveis.functions.text import ACCENTED, UNACCENTED
-
-    folded = (
-        f"translate(upper(regexp_replace(regexp_replace(etapa, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'), "
-        f"'{WHITE_SPACE_CLASS}+', ' ', 'g')), '{ACCENTED}', '{UNACCENTED}')"
-    )
-    return f"""
+STAGE_SPELLING_VARIANTS_SQL = f"""
 WITH s AS (
-  SELECT etapa, {folded} AS forma, count(*) AS n_linhas,
+  SELECT etapa, {folded_upper_sql('etapa')} AS forma, count(*) AS n_linhas,
          CAST(coalesce(sum(valor_bruto), 0) AS DECIMAL(28,2)) AS valor_bruto
   FROM fato_operacoes WHERE etapa IS NOT NULL GROUP BY etapa
 )
 SELECT etapa, forma, count(*) OVER (PARTITION BY forma) AS n_grafias, n_linhas, valor_bruto FROM s
 """
-
-
-STAGE_SPELLING_VARIANTS_SQL = _stage_variants_sql()

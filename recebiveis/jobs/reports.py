@@ -13,18 +13,26 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recebiveis.jobs.sql_fragments import WORKING_ROWS_SQL, report_sql
+from recebiveis.jobs.sql_fragments import (
+    WORKING_ROWS_FULL_SQL,
+    WORKING_ROWS_SQL,
+    brl_sql,
+    decimal_comma_sql,
+    folded_upper_sql,
+    report_sql,
+    short_date_sql,
+)
 from recebiveis.operators.aggregate import SUMMARY_KEYS
 from recebiveis.operators.filters import ADMIN_GROUP, ReportFilters
 from recebiveis.operators.lineage import materialize
-from recebiveis.operators.formatting import REPORT_OUTPUT, order_report
+from recebiveis.operators.formatting import MEASURE_LABELS, REPORT_OUTPUT, order_report, order_written_report
 from recebiveis.operators.numbering import number_in_order
-from recebiveis.operators.prepare import working_rows
-from recebiveis.operators.pushdown import eager_partials
+from recebiveis.operators.prepare import canonical_stages, working_rows
+from recebiveis.operators.pushdown import combine_partials, eager_partials
 from recebiveis.plans import report as plans
 from recebiveis.session import new_run_path
 from recebiveis.sources.sinks import read_report_table, write_report_table
-from recebiveis.sources.tables import Sources
+from recebiveis.sources.tables import Sources, landed_columns
 
 # Generation time used by the export manifest job, so reruns are repeatable.
 MANIFEST_TIME = _dt.datetime(2025, 1, 2, 3, 4, 5)
@@ -72,9 +80,15 @@ def commission_report_for(
     report = plans.report_from_rows_partials(partials, list(SUMMARY_KEYS))
     if not write:
         return order_report(report).select(*REPORT_OUTPUT)
-    path = new_run_path(spark, "commission_report")
-    write_report_table(report, path)
-    return order_report(read_report_table(spark, path)).select(*REPORT_OUTPUT)
+    return written_report(spark, report, "commission_report")
+
+
+def written_report(spark: SparkSession, report: DataFrame, name: str, keys=SUMMARY_KEYS) -> DataFrame:
+    """Write a report (lines and TOTAL) as a table and read it back in display order."""
+    path = new_run_path(spark, name)
+    columns = [*keys, *[c for c in REPORT_OUTPUT if c not in keys and c in report.columns]]
+    write_report_table(report.select(*columns), path)
+    return order_written_report(read_report_table(spark, path, MEASURE_LABELS), keys)
 
 
 def commission_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +99,58 @@ def commission_report(spark: SparkSession, folder: str) -> DataFrame:
 COMMISSION_REPORT_SQL = report_sql(f"SELECT * FROM ({WORKING_ROWS_SQL}) w WHERE data IS NOT NULL")
 
 
+def originator_report(spark: SparkSession, folder: str, group: str = ADMIN_GROUP) -> DataFrame:
+    """The report with its lines led by originator, if the source names originators.
+
+    Operations without an originator are in TOTAL only.  A source without a
+    term column gives a report without one.
+    """
+    src = Sources(spark, folder)
+    landed = landed_columns(spark, folder, "fato_operacoes")
+    operations = src.operations.drop(*[c for c in ("captador", "prazo_medio") if c not in landed])
+    keys = ("captador", *SUMMARY_KEYS) if "captador" in landed else SUMMARY_KEYS
+    partials = eager_partials(
+        operations, src.client_managers, src.aliases, keys, filters=ReportFilters(), group=group, scoped=True
+    )
+    report = plans.report_from_rows_partials(materialize(partials), keys)
+    return written_report(spark, report, "originator_report", keys)
+
+
+ORIGINATOR_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM ({WORKING_ROWS_FULL_SQL}) w WHERE data IS NOT NULL)
+SELECT captador, cedente, gerente, etapa,
+       {short_date_sql('max(data)')} AS data,
+       {brl_sql('coalesce(sum(valor_desagio), 0)')} AS desagio,
+       {brl_sql('coalesce(sum(valor_bruto), 0)')} AS valor_operado,
+       {decimal_comma_sql('sum(prazo_medio)::DOUBLE / nullif(count(prazo_medio), 0)')} AS prazo_medio
+FROM r
+WHERE captador IS NOT NULL AND cedente IS NOT NULL AND gerente IS NOT NULL AND etapa IS NOT NULL
+GROUP BY captador, cedente, gerente, etapa
+UNION ALL
+SELECT 'TOTAL', t.* FROM ({COMMISSION_REPORT_SQL}) t WHERE cedente = 'TOTAL' AND gerente = '' AND data = ''
+"""
+
+
+def canonical_stage_report(spark: SparkSession, folder: str, group: str = ADMIN_GROUP) -> DataFrame:
+    """The report with one line per real stage, however the stage was typed.
+
+    Stages are folded after operations are reduced per spelling, so the text
+    work is done once per client and spelling, not once per operation.
+    """
+    spelled = load_partials(spark, folder, group=group)
+    partials = combine_partials(canonical_stages(spelled, Sources(spark, folder).stage_aliases), SUMMARY_KEYS)
+    report = plans.report_from_rows_partials(materialize(partials), SUMMARY_KEYS)
+    return written_report(spark, report, "canonical_stage_report")
+
+
+CANONICAL_STAGE_REPORT_SQL = report_sql(f"""
+SELECT w.* REPLACE (coalesce(a.short_name, w.etapa) AS etapa)
+FROM (SELECT * REPLACE ({folded_upper_sql('etapa')} AS etapa)
+      FROM ({WORKING_ROWS_SQL}) w0 WHERE data IS NOT NULL) w
+LEFT JOIN stage_aliases a ON a.raw_name = w.etapa
+""")
+
+
 def report_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plans.counts_from_partials(load_partials(spark, folder))
 

@@ -15,6 +15,10 @@ def strip_upper_sql(expr: str) -> str:
     return f"upper(regexp_replace({expr}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'))"
 
 
+def folded_upper_sql(expr: str) -> str:
+    return f"regexp_replace({strip_upper_sql(f'strip_accents({expr})')}, '{WHITE_SPACE_CLASS}+', ' ', 'g')"
+
+
 def _g(expr: str, pattern: str, i: int) -> str:
     return f"try_cast(regexp_extract({expr}, '{pattern}', {i}) AS INTEGER)"
 

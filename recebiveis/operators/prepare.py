@@ -12,11 +12,11 @@ spelling, so the fact side carries no extra work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recebiveis.functions.dates import parse_operation_date
-from recebiveis.functions.text import canonical_upper
+from recebiveis.functions.text import canonical_upper, folded_upper
 from recebiveis.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = ["cedente", "gerente", "etapa", "data", "prazo_medio", "valor_desagio", "valor_bruto"]
@@ -82,16 +82,30 @@ def normalize_managers(
     keyed = client_managers
     if keep_original_as:
         keyed = keyed.withColumn(keep_original_as, F.col("gerente"))
-    key = canonical_upper(F.col("gerente"))
+    return replace_aliases(keyed, "gerente", canonical_upper(F.col("gerente")), F.col("gerente"), aliases)
+
+
+def canonical_stages(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace each stage spelling by its real stage.
+
+    Case, accents and spacing are folded away; the folded form is replaced by
+    its short name if the alias map has it.  The map is applied once.
+    """
+    folded = folded_upper(F.col("etapa"))
+    return replace_aliases(rows, "etapa", folded, folded, aliases)
+
+
+def replace_aliases(rows: DataFrame, column: str, key: Column, otherwise: Column, aliases: DataFrame) -> DataFrame:
+    """``column`` as the short name that the alias table has for ``key``, else as ``otherwise``."""
     literal = alias_map(aliases)
     if literal is not None:
-        return keyed.withColumn("gerente", F.coalesce(F.try_element_at(literal, key), F.col("gerente")))
+        return rows.withColumn(column, F.coalesce(F.try_element_at(literal, key), otherwise))
     lookup = broadcast_if_small(
         aliases.select(F.col("raw_name").alias("_raw_name"), F.col("short_name").alias("_short_name"))
     )
-    keyed = keyed.withColumn("_alias_key", key)
+    keyed = rows.withColumn("_alias_key", key)
     mapped = keyed.join(lookup, keyed["_alias_key"] == lookup["_raw_name"], "left")
-    return mapped.withColumn("gerente", F.coalesce(F.col("_short_name"), F.col("gerente"))).drop(
+    return mapped.withColumn(column, F.coalesce(F.col("_short_name"), otherwise)).drop(
         "_alias_key", "_raw_name", "_short_name"
     )
 

@@ -37,14 +37,17 @@ DERIVED_KEYS = {
 
 
 def combine_partials(partials: DataFrame, keys) -> DataFrame:
-    """Re-aggregate partial measures to ``keys`` (sums of sums, max of max)."""
+    """Re-aggregate partial measures to ``keys`` (sums of sums, max of max).
+
+    Partials of rows without a term have no term measures; neither has the result.
+    """
     complete = None
     for k in keys:
         c = F.col(k).isNotNull()
         complete = c if complete is None else complete & c
     return partials.groupBy(*keys).agg(
         F.max(complete if complete is not None else F.lit(True)).alias("_complete"),
-        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS if c in partials.columns],
         F.max("data").alias("data"),
     )
 

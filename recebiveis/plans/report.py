@@ -222,8 +222,12 @@ def panels_from_partials(partials: DataFrame, n: int = 10) -> DataFrame:
 
 
 def report_from_rows_partials(partials: DataFrame, keys) -> DataFrame:
+    """Formatted lines plus TOTAL; neither has a term if the partials have none."""
     lines = format_summary(lines_from_partials(partials, keys), keys)
-    return append_totals_row(lines, format_totals_line(totals_from_partials(partials), keys))
+    totals = totals_from_partials(partials)
+    if "s_ponderado" not in partials.columns:
+        totals = totals.drop("prazo_medio_geral")
+    return append_totals_row(lines, format_totals_line(totals, keys))
 
 
 def resolve_user_group(entitlements: DataFrame, username: str) -> DataFrame:

@@ -57,11 +57,14 @@ REPORT_REQUESTS = T.StructType(
     ]
 )
 
+STAGE_ALIASES = MANAGER_ALIASES  # the same two columns, for stages
+
 # Table name in the landing folder -> declared schema.
 SOURCE_SCHEMAS = {
     "fato_operacoes": OPERATIONS,
     "dimcedentesconsolidado": CLIENT_MANAGERS,
     "manager_aliases": MANAGER_ALIASES,
+    "stage_aliases": STAGE_ALIASES,
     "entitlements": ENTITLEMENTS,
     "pedidos_relatorio": REPORT_REQUESTS,
 }

@@ -50,11 +50,16 @@ def header_names(df: DataFrame) -> dict[str, str]:
 
 
 def write_report_table(report: DataFrame, path: str) -> None:
-    report.write.parquet(path)
+    """Write a report as a table whose columns carry their display headers."""
+    headers = header_names(report)
+    report.select(*[F.col(name).alias(header) for name, header in headers.items()]).write.parquet(path)
 
 
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_report_table(spark: SparkSession, path: str, labels: dict[str, str]) -> DataFrame:
+    """Read a report table back under its column names; ``labels`` maps them to the headers."""
+    names = {header: name for name, header in labels.items()}
+    table = spark.read.parquet(path)
+    return table.select(*[F.col(f"`{header}`").alias(names.get(header, header)) for header in table.columns])
 
 
 def write_published(

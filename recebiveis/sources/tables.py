@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(folder, name))
 
 
+def landed_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The columns that a table really has; the declared schema would fill in missing ones as null."""
+    return spark.read.parquet(table_location(folder, name)).columns
+
+
 def stream_location(folder: str, name: str) -> str:
     """The table as a glob: the file stream source then accepts either a
     single file or a folder of part files under the same name."""
@@ -40,7 +45,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
 
 @dataclass(frozen=True)
 class Sources:
-    """The five source tables of one landing folder, read lazily."""
+    """The source tables of one landing folder, read lazily."""
 
     spark: SparkSession
     folder: str
@@ -57,6 +62,10 @@ class Sources:
     def aliases(self) -> DataFrame:
         return read_table(self.spark, self.folder, "manager_aliases")
 
+    @property
+    def stage_aliases(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "stage_aliases")
+
     @property
     def entitlements(self) -> DataFrame:
         return read_table(self.spark, self.folder, "entitlements")
