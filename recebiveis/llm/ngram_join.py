@@ -4,8 +4,8 @@ All n-grams are put in one order, rare ones first.  Two sets that are similar
 enough must share an n-gram among the first few of each, so documents are joined
 on these prefixes only.  Within a prefix n-gram's group, pairs are dropped by
 set size, by the n-gram's position, and by a 256-bit sketch that bounds how much
-the rest of two sets must differ; what remains is verified on the full sets,
-each pair once.
+the rest of two sets must differ; what remains is checked by a sketch as long as
+the set needs, then verified on the full sets, each pair once.
 
 Groups of near copies would give pairs by the square of their size.  So a first
 round only pairs each document with the most connected one of its group; after
@@ -17,7 +17,7 @@ equal sets are one from the start.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -189,7 +189,7 @@ class _Groups:
             if not len(low):
                 return
             both = n[low] + n[high]
-            overlap = -(-both * self.percent // (100 + self.percent))
+            overlap = _overlap(both, self.percent)
             fits = 1 + np.minimum(n[low] - at[low], n[high] - at[high]) - 1 >= overlap
             one, two = low[fits], high[fits]
             differ = np.bitwise_count(self.bits[:, one] ^ self.bits[:, two]).sum(axis=0, dtype=np.int64)
@@ -265,23 +265,58 @@ def _unjoined(live: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _overlap(both: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The fewest n-grams that similar sets of ``both`` n-grams in all can share."""
+    return -(-both * percent // (100 + percent))
+
+
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """The set's size, then the parity of its n-grams in each of at least four times as many classes."""
+    classes = max(64, 1 << (4 * len(grams) - 1).bit_length())
+    cells = (mix(grams, 4) & np.uint64(classes - 1)).astype(np.int64)
+    odd = (np.bincount(cells, minlength=classes) & 1).astype(np.uint8)
+    return np.concatenate([[len(grams)], np.packbits(odd).view(np.int64)])
+
+
+def may_be_similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sets can be similar enough by their sketches; never false for those that are.
+
+    Each class of unequal parity holds an n-gram that only one of them has.  The
+    longer sketch is folded to the classes of the shorter.
+    """
+    both = int(one[0] + two[0])
+    one, two = sorted((one[1:], two[1:]), key=len)
+    two = np.bitwise_xor.reduce(two.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count((one ^ two).view(np.uint64)).sum()) <= both - 2 * _overlap(both, percent)
+
+
+def is_similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(two) - shared)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int], bool], percent: int) -> DataFrame:
+    """The pairs for whose values in ``column`` of ``sets`` the test is true."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one"), batch.column("two")):
-                one, two = (np.frombuffer(side.as_buffer(), dtype=np.int64) for side in (one, two))
-                shared = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
+            sides = zip(batch.column("one"), batch.column("two"))
+            keep = [test(*(np.frombuffer(side.as_buffer(), dtype=np.int64) for side in both), percent) for both in sides]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one, two = (
-        likely_among(sets, pairs.select(F.col(side).alias("doc_id"))).select(F.col("doc_id").alias(side), F.col("grams").alias(name))
+        likely_among(sets.select("doc_id", column), pairs.select(F.col(side).alias("doc_id")))
+        .dropDuplicates(["doc_id"])  # shares the join's shuffle
+        .select(F.col("doc_id").alias(side), F.col(column).alias(name))
         for side, name in (("a", "one"), ("b", "two"))
     )
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough; sketches spare most others the shuffle of theirs."""
+    likely = materialize(_passing(pairs, sets, "sketch", may_be_similar, percent))
+    return materialize(_passing(likely, sets, "grams", is_similar, percent))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -310,21 +345,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         for batch in batches:
             for part in slices(batch, "text"):
                 ranked = _Ranked(part.column("text"), size, shared.value)
-                grams = [ranked.grams[begin:end].tobytes() for begin, end in zip(ranked.bounds, ranked.bounds[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(grams, pa.binary())], ["doc_id", "grams"])
-
-    wanted = live.select("doc_id").distinct()
-    sets = materialize(
-        likely_among(_texts(docs), wanted)
-        .join(wanted, "doc_id")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(collect, "doc_id long, grams binary")
-    )
+                grams = [ranked.grams[begin:end] for begin, end in zip(ranked.bounds, ranked.bounds[1:])]
+                sketches = pa.array([parity_sketch(own).tobytes() for own in grams], pa.binary())
+                columns = [part.column("doc_id"), pa.array([own.tobytes() for own in grams], pa.binary()), sketches]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "sketch"])
+
+    wanted = likely_among(_texts(docs), live.select("doc_id"))
+    sets = materialize(wanted.mapInArrow(collect, "doc_id long, grams binary, sketch binary"))
     starred = materialize(live.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-    links = materialize(_verified(starred, sets, percent))
+    links = _verified(starred, sets, percent)
     labels = _components(links)
     labelled = live.drop("hub").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    more = materialize(_verified(materialize(_unjoined(labelled, percent)), sets, percent))
+    more = _verified(materialize(_unjoined(labelled, percent)), sets, percent)
     if more.limit(1).count():
         labels = _components(links.unionByName(more))
 
