@@ -3,7 +3,8 @@
 A suffix array over the words of each document gives, at every word, the
 longest run from there that occurs again in the same document.  The spans of
 all repeated runs of ``MIN_REPEAT`` words or more are united; a document is
-rejected when they cover too much of it or when a single repeat is too long.
+rejected when they cover too much of it or when a single repeat is too long for
+a document of its length.
 
 Documents are scored where they lie, many per suffix array, so nothing is
 shuffled and no document depends on another.
@@ -22,7 +23,8 @@ from recebiveis.llm.words import BLANK, Words, mix, with_text_column
 MIN_REPEAT = 8  # words; shorter repeats are ordinary language
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30  # of all words; a short text may well have one sentence twice
-MAX_LONGEST = 50  # words in a single repeat
+MAX_LONGEST = 50  # words in a single repeat, of a short document
+MAX_LONGEST_PERCENT = 10  # of all words, where that is more: a long text may repeat a paragraph
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -69,14 +71,15 @@ def with_repetition(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct column ``repetition`` of figures, ``base_failed`` and ``kept``.
 
     ``base_failed`` means too short, or repeats cover too much; ``kept`` that no
-    repeat is too long either.  A null or empty text has no words, all figures 0,
+    repeat is too long for the document either.  A null or empty text has no words, all figures 0,
     and is not kept; repeated rows are scored each by itself.  A column that is
     called ``repetition`` is replaced.  An empty table gives no rows.
     """
     scored = with_text_column(docs, "repetition", f"struct<{', '.join(f'{name}: long' for name in FIGURES)}>", lambda: _figures)
     n_words, repeated = F.col("repetition.n_words"), F.col("repetition.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (repeated * 100 > n_words * MAX_REPEATED_PERCENT)
-    kept = ~failed & (F.col("repetition.longest_repeat") <= MAX_LONGEST)
+    longest = F.col("repetition.longest_repeat")
+    kept = ~failed & ((longest <= MAX_LONGEST) | (longest * 100 <= n_words * MAX_LONGEST_PERCENT))
     return scored.withColumn(
         "repetition", F.col("repetition").withField("base_failed", failed).withField("kept", kept)
     )
