@@ -5,12 +5,14 @@ the one with the nearest address and usually the same template.  The text lines
 of both are aligned by their longest common subsequence; lines that both have
 are template, not content, and are deleted.  Where the markup itself says what
 a line is, it decides: lines inside an article stay even if another page repeats
-them, and menus, headers, footers, adverts, forms and comments always go.
+them, and menus, headers, footers, adverts and comments always go.  Forms and
+elements named as a sidebar, notice or the like go too, but may enclose the whole
+page: an article inside them stays, and so does a page that is mostly one form,
+as far as its neighbour differs.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -22,21 +24,25 @@ from pyspark.sql import functions as F
 from recebiveis.llm.words import slices
 
 ARTICLE, TEMPLATE, OTHER = 1, 2, 0
+WRAPPER, FORM = 3, 4  # no content themselves, but an article may begin inside
 
 _HIDDEN = set("head script style noscript template svg iframe object canvas select textarea button dialog".split())
-_FURNITURE = set("nav aside footer form menu".split())
+_FURNITURE = set("nav aside footer menu".split())
 _CONTENT = {"article", "main"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt rtc s samp "
     "small span strike strong sub sup time tt u var wbr img input".split()
 )
+# Whole names in class, id or role.  The articles inside the first are adverts or comments themselves.
 _FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising sponsored sponsor promo banner cookie cookies consent notice "
-    "notices sidebar comment comments menu nav navbar navigation breadcrumb breadcrumbs share social related "
-    "newsletter subscribe footer contentinfo complementary search".split()
+    "ad ads advert adverts advertisement advertising sponsored sponsor promo comment comments related menu nav navbar "
+    "navigation breadcrumb breadcrumbs footer contentinfo".split()
 )
-_PARTS = re.compile(r"[a-z0-9]+")
+_WRAPPER_NAMES = set(
+    "banner cookie cookies consent notice notices sidebar share social newsletter subscribe complementary search".split()
+)
+_UNNAMED = set("html body main h1 h2 h3 h4 h5 h6".split())  # a heading's id repeats its words
 
 
 class _Lines(HTMLParser):
@@ -74,13 +80,17 @@ class _Lines(HTMLParser):
         kind, hidden = self._kind()
         if kind != TEMPLATE:
             named = {part for name, value in attrs if name in ("class", "id", "role") and value
-                     for part in _PARTS.findall(value.lower())} if attrs else ()
+                     for part in value.lower().split()} if attrs and tag not in _UNNAMED else set()
             if tag in _FURNITURE or tag == "header" and kind != ARTICLE or not _FURNITURE_NAMES.isdisjoint(named):
-                if tag not in ("html", "body"):
-                    self._flush()
-                    kind = TEMPLATE
+                self._flush()
+                kind = TEMPLATE
             elif tag in _CONTENT:
                 kind = ARTICLE
+            elif not _WRAPPER_NAMES.isdisjoint(named):
+                self._flush()
+                kind = WRAPPER
+            elif tag == "form" and kind != WRAPPER:
+                kind = WRAPPER if kind == ARTICLE else FORM
         self._open.append((tag, kind, hidden or tag in _HIDDEN))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -91,7 +101,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
-                if tag not in _INLINE or self._open[depth][1] == TEMPLATE:
+                if tag not in _INLINE or self._open[depth][1] in (TEMPLATE, WRAPPER):
                     self._flush()
                 del self._open[depth:]
                 return
@@ -114,7 +124,9 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    return parser.lines
+    sizes = [sum(len(line) for line, own in parser.lines if own == kind) for kind in (ARTICLE, OTHER, FORM)]
+    forms = OTHER if not sizes[0] and sizes[2] > sizes[1] else WRAPPER  # a form around the whole page says nothing
+    return [(line, forms if kind == FORM else kind) for line, kind in parser.lines]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
