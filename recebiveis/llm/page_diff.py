@@ -1,7 +1,8 @@
 """Main text of web pages, by comparing each page with its neighbour on the site.
 
 Pages are sorted by URL path within their host, so the next page in order is
-the one with the nearest address and usually the same template.  The text lines
+the one with the nearest address and usually the same template.  Copies of a page,
+such as its address with another query, are passed over.  The text lines
 of both are aligned by their longest common subsequence; lines that both have
 are template, not content, and are deleted.  Where the markup itself says what
 a line is, it decides: lines inside an article stay even if another page repeats
@@ -26,6 +27,10 @@ from recebiveis.llm.words import slices
 ARTICLE, TEMPLATE, OTHER = 1, 2, 0
 WRAPPER, FORM = 3, 4  # no content themselves, but an article may begin inside
 
+LONG_LINE = 10  # words; menus and labels are shorter
+COPY_PERCENT = 80  # of the text in long lines that copies of a page share
+TEMPLATE_PAGES = 50
+
 _HIDDEN = set("head script style noscript template svg iframe object canvas select textarea button dialog".split())
 _FURNITURE = set("nav aside footer menu".split())
 _CONTENT = {"article", "main"}
@@ -164,6 +169,50 @@ def _nearness(path: str, other: str) -> int:
     return min(len(path), len(other))
 
 
+def _body(lines: list[tuple[str, int]]) -> tuple[bool, dict[str, int]]:
+    """What tells whether pages are copies: their long lines with sizes, or all lines if most text is in short ones."""
+    own = {line: len(line) for line, kind in lines if kind in (ARTICLE, OTHER)}
+    long = {line: size for line, size in own.items() if line.count(" ") >= LONG_LINE - 1 or size >= 10 * LONG_LINE}
+    mostly = sum(long.values()) * 2 > sum(own.values())
+    return mostly, long if mostly else own
+
+
+def _copies(one: tuple[bool, dict[str, int]], two: tuple[bool, dict[str, int]]) -> bool:
+    """Whether the long lines of two pages are mostly the same; where short lines count, all have to be."""
+    if not (one[0] and two[0]):
+        return one == two
+    shared = sum(size for line, size in one[1].items() if line in two[1])
+    return shared * 100 >= COPY_PERCENT * max(sum(one[1].values()), sum(two[1].values()))
+
+
+def with_neighbours(pages: Iterator[tuple]) -> Iterator[tuple[tuple, list[tuple | None]]]:
+    """Each page with the nearest pages before and after it that are no copies of it.
+
+    Copies in a row are held until another page comes, equal ones with one list
+    of lines.  Text that stands on ``TEMPLATE_PAGES`` different pages in a row is
+    template after all, so then these are each other's neighbours.
+    """
+    before, run, body = None, [], (False, {})
+    versions: dict[tuple, tuple] = {}
+    for page in pages:
+        own, key = _body(page[4]), tuple(page[4])
+        if run and (page[2] != run[0][2] or not _copies(own, body)):
+            yield from ((one, [before, page]) for one in run)
+            before, run, versions = run[-1], [], {}
+        elif key not in versions and len(versions) == TEMPLATE_PAGES:
+            others = list(versions.values())
+            places = {id(other[4]): at for at, other in enumerate(others)}
+            for one in run:
+                at = places[id(one[4])]
+                yield one, [others[at - 1], others[(at + 1) % len(others)]]
+            before, run, versions = run[-1], [], {}
+        if not run:
+            body = own
+        page = (*page[:4], versions.setdefault(key, page)[4])
+        run.append(page)
+    yield from ((one, [before, None]) for one in run)
+
+
 def _main_text(page: tuple, neighbours: list[tuple]) -> str:
     _, _, host, path, lines = page
     template: set[int] = set()
@@ -181,8 +230,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
 
     A null or empty page has an empty text.  A page is compared with the page
-    before or after it in URL order, whichever path is nearer; one without a
-    neighbour on its host keeps all lines that the markup doesn't rule out.
+    before or after it in URL order that is no copy of it, whichever path is
+    nearer; one without such a neighbour on its host keeps all lines that the markup doesn't rule out.
     Rows with a null URL count as one host.  Other columns are ignored.
     """
 
@@ -199,17 +248,12 @@ def main_text(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text"],
             )
 
-        before = page = None
         ready: list[tuple] = []
-        for after in rows():
-            if page:
-                ready.append((*page[:2], _main_text(page, [before, after])))
-            before, page = page, after
+        for page, neighbours in with_neighbours(rows()):
+            ready.append((*page[:2], _main_text(page, neighbours)))
             if len(ready) == 500:
                 yield found(ready)
                 ready = []
-        if page:
-            ready.append((*page[:2], _main_text(page, [before])))
         if ready:
             yield found(ready)
 
