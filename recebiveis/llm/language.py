@@ -9,7 +9,8 @@ Four kinds of evidence are added up as log probabilities, per language:
   smoothed with those of its suffix, and a suffix's with those of the corpus.
 
 The counts behind the last three come from grouped aggregation over all rows.
-Only the trigram model is fitted on a bounded sample of labelled texts.
+Only the trigram model is fitted on a sample: a bounded number of different texts
+of each language that a label names.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from recebiveis.llm.words import LOWER, slices, text_bytes
 from recebiveis.operators.lineage import materialize
 
-SAMPLE_TEXTS = 4000  # labelled texts that the trigram model is fitted on
+LANGUAGE_TEXTS = 1000  # labelled texts of each language that the trigram model is fitted on, at most
 SAMPLE_BYTES = 2000  # of each of these
 BUCKETS = 1 << 15
 TEXT_WEIGHT = 0.1  # neighbouring trigrams repeat each other's evidence
@@ -47,12 +48,11 @@ _LETTERS[[byte for byte in range(128) if not chr(byte).isalpha()]] = 0x20
 class TrigramModel:
     """Log probability of each trigram bucket under each language."""
 
-    def __init__(self, samples: list[tuple[str, str]]):
-        self.languages = sorted({language for language, _ in samples})
+    def __init__(self, found: dict[str, np.ndarray]):
+        self.languages = sorted(found)
         counts = np.full((len(self.languages), BUCKETS), 0.5)
         for row, language in enumerate(self.languages):
-            grams, _ = _trigrams(pa.array([text for name, text in samples if name == language], pa.string()))
-            counts[row] += np.bincount(grams, minlength=BUCKETS)
+            counts[row] += found[language]
         self.weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -66,15 +66,25 @@ class TrigramModel:
 
 
 def fit_trigrams(labelled: DataFrame) -> TrigramModel:
-    """Fit the text model on up to ``SAMPLE_TEXTS`` rows of ``(lang, text)``, picked by hash."""
-    rows = (
-        labelled.filter("lang is not null and text is not null")
-        .select("lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"), F.xxhash64("text").alias("_at"))
-        .orderBy("_at", "lang")
-        .limit(SAMPLE_TEXTS)
-        .collect()
+    """Fit the text model on rows of ``(lang, text)``, with every language that has a text.
+
+    The texts' hashes are dealt to ``LANGUAGE_TEXTS`` slots for each language, and
+    the least hash of each slot is picked, so copies count once.  Only the picked
+    texts are shuffled, and only their trigram counts reach the driver.
+    """
+    texts = labelled.filter("lang is not null and text is not null").select(
+        "lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"), F.xxhash64("text").alias("_at")
     )
-    return TrigramModel([(row["lang"], row["text"]) for row in rows])
+    slots = texts.groupBy("lang", F.pmod("_at", F.lit(LANGUAGE_TEXTS)).alias("_slot")).agg(F.min("_at").alias("_at"))
+    sample = texts.join(F.broadcast(slots.select("lang", "_at")), ["lang", "_at"]).dropDuplicates(["lang", "_at"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        grams, _ = _trigrams(rows.column("text").combine_chunks())
+        counts = np.bincount(grams, minlength=BUCKETS).astype(np.int32)
+        return pa.table({"lang": rows.column("lang")[:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    counted = sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect()
+    return TrigramModel({row["lang"]: np.frombuffer(row["counts"], dtype=np.int32) for row in counted})
 
 
 def plain_text(html: Column) -> Column:
