@@ -9,7 +9,9 @@ Surroundings that are equal as a whole are settled by their hash.  Where they
 differ, one of each kind is cut from the text, and an enhanced suffix array over
 those that share an anchor is scanned with a stack: its common-prefix intervals
 that can't be extended to the left are the maximal repeats, each with all its
-occurrences.
+occurrences.  An anchor with very many different surroundings, such as a footer
+on many pages, has its strings compared by their hashes instead, which Spark
+spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from recebiveis.llm.words import BYTE_VALUES, mix, range_hashes, slices, text_by
 from recebiveis.operators.lineage import materialize
 
 REPEAT_BYTES = 400
-GROUP_BYTES = 1 << 20  # surroundings sorted at once, cut only between anchors
+GROUP_BYTES = 1 << 20  # surroundings sorted at once; those of one anchor have no more than this
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -134,13 +136,35 @@ def _spans(pieces: list[tuple[int, int, bool, bytes]], least: int) -> Iterator[t
                 yield doc_id, first + begin, first + end
 
 
-def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def _same_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``(string, doc_id, begin, wanted)`` for every string of the pieces, by its hash."""
+    for batch in batches:
+        for rows in slices(batch, "piece", 1 << 16):
+            pieces = rows.column("piece").to_pylist()
+            data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+            bounds = np.concatenate([[0], np.cumsum([len(piece) for piece in pieces])])
+            starts = np.flatnonzero(np.arange(len(data)) + length <= np.repeat(bounds[1:], np.diff(bounds)))
+            row = np.searchsorted(bounds, starts, "right") - 1
+            begin = rows.column("first").to_numpy()[row] + starts - bounds[row]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(range_hashes(BYTE_VALUES[data], starts, starts + length).view(np.int64)),
+                    rows.column("doc_id").take(pa.array(row)),
+                    pa.array(begin.astype(np.int32)),
+                    rows.column("wanted").take(pa.array(row)),
+                ],
+                ["string", "doc_id", "begin", "wanted"],
+            )
+
+
+def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(doc_id, begin, end)``: byte spans that together cover every repeated string.
 
     A byte is covered if it lies in a string of ``length`` bytes that also
     starts at another place, in the same or another document.  Spans may
     overlap.  ``docs`` needs ``doc_id`` and ``text``; rows with a null id take no
-    part, and shorter, empty or null texts have no spans.
+    part, and shorter, empty or null texts have no spans.  Surroundings of one
+    anchor are compared in one place up to ``group_bytes``, else string by string.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.filter("doc_id is not null")
@@ -163,12 +187,13 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         .withColumn("nth", F.row_number().over(alike.orderBy("doc_id", "first")))
         .withColumn("fewest", F.min("copies").over(Window.partitionBy("key")))
         .withColumn("kinds", F.sum(F.when(F.col("nth") == 1, 1).otherwise(0)).over(Window.partitionBy("key")))
+        .withColumn("size", F.sum(F.when(F.col("nth") == 1, F.expr(f"last - first + {length}"))).over(Window.partitionBy("key")))
     )
     compared = (F.col("kinds") > 1) & (F.col("fewest") == 1) & (F.col("nth") == 1)
     marked = materialize(
         counted.withColumn("compared", compared)
         .filter("copies > 1 or compared")
-        .select("doc_id", "first", "last", "key", "copies", "compared")
+        .select("doc_id", "first", "last", "key", "copies", "compared", (F.col("size") > group_bytes).alias("large"))
     )
     whole = marked.filter("copies > 1").select("doc_id", F.col("first").alias("begin"), F.expr(f"last + {length}").alias("end"))
 
@@ -194,7 +219,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             held, size, key = [], 0, None
             for batch in batches:
                 for row in batch.to_pylist():
-                    if size >= GROUP_BYTES and row["key"] != key:
+                    if size >= group_bytes and row["key"] != key:
                         yield held
                         held, size = [], 0
                     key = row["key"]
@@ -211,15 +236,30 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                     ["doc_id", "begin", "end"],
                 )
 
-    pieces = marked.filter("compared").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "last", (F.col("copies") == 1).alias("wanted"))).alias("pieces")
-    )
-    surroundings = likely_among(texts, pieces).join(pieces, "doc_id").mapInArrow(
-        cut, "key long, doc_id long, first int, wanted boolean, piece binary"
-    )
+    def surroundings(marked: DataFrame) -> DataFrame:
+        pieces = marked.groupBy("doc_id").agg(
+            F.collect_list(F.struct("key", "first", "last", (F.col("copies") == 1).alias("wanted"))).alias("pieces")
+        )
+        return likely_among(texts, pieces).join(pieces, "doc_id").mapInArrow(
+            cut, "key long, doc_id long, first int, wanted boolean, piece binary"
+        )
+
     partly = (
-        surroundings.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, begin int, end int")
+        surroundings(marked.filter("compared and not large"))
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(compare, "doc_id long, begin int, end int")
     )
+    large = marked.filter("compared and large")
+    if not large.isEmpty():
+        strings = materialize(
+            surroundings(large).mapInArrow(
+                lambda batches: _same_strings(batches, length), "string long, doc_id long, begin int, wanted boolean"
+            )
+        )
+        again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
+        shared = strings.filter("wanted").join(again, "string")
+        partly = partly.unionByName(shared.select("doc_id", "begin", F.expr(f"begin + {length}").alias("end")))
     return whole.unionByName(partly)
 
 
