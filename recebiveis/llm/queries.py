@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recebiveis.llm.bpe_automaton import with_token_ids
+from recebiveis.llm.collocations import collocations
 from recebiveis.llm.decontaminate import with_leaks
 from recebiveis.llm.language import declared_language, fit_trigrams, host_of, identify, plain_text
 from recebiveis.llm.line_dedup import dedup_lines
@@ -16,12 +17,15 @@ from recebiveis.llm.page_diff import main_text
 from recebiveis.llm.passage_chains import repeated_passages
 from recebiveis.llm.repeat_groups import without_repeats
 from recebiveis.llm.repetition import with_repetition
+from recebiveis.llm.sharding import write_shards
+from recebiveis.llm.source_divergence import divergence_report
 from recebiveis.llm.token_index import read_token_shards, write_token_shards
 from recebiveis.session import new_run_path
 from recebiveis.sources.tables import table_location
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SHARDS = 40
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +118,28 @@ def similar_components(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every long passage that a document shares with another, a few words apart."""
     return repeated_passages(corpus_table(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to shards of nearly equal bytes; where each one is, with a checksum as read back."""
+    path = new_run_path(spark, "balanced_shards")
+    written = write_shards(corpus_table(spark, folder, "documents").select("doc_id", "text"), path, SHARDS)
+    return written.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from every other source's, and the terms that mark it."""
+    return divergence_report(corpus_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The word pairs and triples of each language that hold together most firmly."""
+    return collocations(corpus_table(spark, folder, "documents"))

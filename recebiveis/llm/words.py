@@ -103,15 +103,16 @@ class Words:
     ``start`` and ``end`` are byte bounds in ``data``, ``text`` the index of
     the text each word belongs to, ``first`` the index of each text's first
     word (with one more entry at the end), ``hash`` a 64-bit word hash.
+    ``between`` marks the bytes that are not part of words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = BLANK):
         self.data, self.bounds = text_bytes(texts)
         if lower:
             self.data = LOWER[self.data]
         size = len(self.data)
         solid = np.zeros(size + 2, dtype=bool)
-        solid[1:-1] = ~BLANK[self.data]
+        solid[1:-1] = ~between[self.data]
         opens = solid[1:-1] & ~solid[:-2]
         closes = solid[1:-1] & ~solid[2:]
         filled = np.flatnonzero(np.diff(self.bounds))
@@ -131,6 +132,15 @@ class Words:
             self._hash = range_hashes(BYTE_VALUES[self.data], self.start, self.end)
         return self._hash
 
+    def strings(self, at: np.ndarray) -> pa.Array:
+        """The words with the given indexes."""
+        sizes = self.end[at] - self.start[at]
+        ends = np.cumsum(sizes)
+        spots = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[at] - ends + sizes, sizes)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[spots])]
+        return pa.Array.from_buffers(pa.string(), len(at), buffers)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
