@@ -3,8 +3,9 @@
 Every source's counts of the language's terms give it a share for each term,
 also for those it lacks.  Two sources are compared over the whole vocabulary,
 but only terms that one of them has are looked at: all absent terms cost the
-same.  Term ids are cut into blocks, so that one comparison holds two short
-sorted arrays however large the vocabulary is.
+same.  Term ids are cut into blocks and sources into tiles.  A task compares two
+tiles in one block, so it holds few and short arrays, however large the
+vocabulary is and however many sources there are.
 
 Shares are parts of ``SCALE`` and prices whole numbers, so all results are exact.
 """
@@ -25,6 +26,7 @@ from recebiveis.operators.numbering import number_in_order
 SCALE = 1_000_000_000
 MIN_DOCUMENTS = 3  # a term is kept if so many documents of its language have it
 BLOCK_TERMS = 4096
+TILE_SOURCES = 32
 COUNTED_BYTES = 1 << 21  # text counted at once before Spark adds up
 
 # Terms are runs of ASCII letters and of all other characters beyond ASCII.
@@ -100,25 +102,24 @@ def compare(ids: tuple, counts: tuple, totals: tuple[int, int], terms: int) -> t
     return one_way(p, q, *alone, p_none, q_none), one_way(q, p, *alone[::-1], q_none, p_none)
 
 
-def _compare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        totals, terms = [batch.column(name).to_pylist() for name in ("total", "other_total")], batch.column("terms").to_pylist()
-        arrays = {name: batch.column(name) for name in ("ids", "other_ids", "counts", "other_counts")}
+PRICED = "lang string, source string, other string, value long, other_value long"
 
-        def row(name: str, i: int) -> np.ndarray:
-            return arrays[name][i].values.to_numpy(zero_copy_only=False)
 
-        found = [
-            compare(
-                (row("ids", i), row("other_ids", i)), (row("counts", i), row("other_counts", i)), (totals[0][i], totals[1][i]), terms[i]
-            )
-            for i in range(batch.num_rows)
-        ]
-        values = [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)]
-        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("lang", "source", "other")), *values], _PRICED)
-
-
-_PRICED = ["lang", "source", "other", "value", "other_value"]
+def _compare_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """All pairs of a source in one tile and a source in the other, or of two in the same tile."""
+    lang, _, low, high = (value.as_py() for value in key)
+    rows = rows.sort_by("source")  # each pair has the same order in all blocks
+    names, tiles, totals, terms = (rows.column(name).to_pylist() for name in ("source", "tile", "total", "terms"))
+    ids, counts = ([row.values.to_numpy() for row in rows.column(name)] for name in ("ids", "counts"))
+    found = []
+    for i, name in enumerate(names):
+        for j in range(i):
+            if low == high or tiles[i] != tiles[j]:
+                values = compare((ids[i], ids[j]), (counts[i], counts[j]), (totals[i], totals[j]), terms[i])
+                found.append((lang, name, names[j], *values))
+    kinds = [pa.string()] * 3 + [pa.int64()] * 2
+    columns = [pa.array([row[at] for row in found], kind) for at, kind in enumerate(kinds)]
+    return pa.table(columns, names=["lang", "source", "other", "value", "other_value"])
 
 
 class Vocabulary:
@@ -153,9 +154,11 @@ class Vocabulary:
         )
 
 
-def source_distances(vocabulary: Vocabulary) -> DataFrame:
+def source_distances(
+    vocabulary: Vocabulary, block_terms: int = BLOCK_TERMS, tile_sources: int = TILE_SOURCES
+) -> DataFrame:
     """``(lang, source, item, value)``: each source against each other source of its language, over all terms."""
-    block = F.floor(F.col("at") / BLOCK_TERMS).alias("block")
+    block = F.floor(F.col("at") / block_terms).alias("block")
     sizes = vocabulary.terms.groupBy("lang", block).agg(F.count("*").alias("terms"))
     # A language without terms has one empty block, so that its sources are compared too.
     blocks = vocabulary.languages.select("lang").join(sizes, "lang", "left").select(
@@ -164,25 +167,30 @@ def source_distances(vocabulary: Vocabulary) -> DataFrame:
     entries = F.array_sort(F.collect_list(F.struct("at", "n")))
     arrays = vocabulary.uses.groupBy("lang", "source", block).agg(entries.alias("entries"))
     nothing = F.array().cast("array<long>")
+    numbered = number_in_order(vocabulary.groups, [F.col("lang").asc(), F.col("source").asc()], "number")
+    tiled = numbered.withColumn("tile", F.floor(F.col("number") / tile_sources))
+    bounds = tiled.groupBy("lang").agg(F.min("tile").alias("first"), F.max("tile").alias("last"))
+    # A tile meets itself and every other tile of its language once.
+    partner = F.explode(F.sequence("first", "last"))
+    met = tiled.join(bounds, "lang").withColumn("partner", partner)
+    met = met.withColumn("low", F.least("tile", "partner")).withColumn("high", F.greatest("tile", "partner"))
     rows = (
-        blocks.join(vocabulary.groups, "lang")
+        blocks.join(met, "lang")
         .join(arrays, ["lang", "source", "block"], "left")
         .select(
             "lang",
             "block",
-            "terms",
+            "low",
+            "high",
+            "tile",
             "source",
             "total",
+            "terms",
             F.coalesce("entries.at", nothing).alias("ids"),
             F.coalesce("entries.n", nothing).alias("counts"),
         )
     )
-    rows = materialize(rows)
-    others = rows.select(
-        "lang", "block", *[F.col(name).alias(f"other_{name}") for name in ("total", "ids", "counts")], F.col("source").alias("other")
-    )
-    pairs = rows.join(others, ["lang", "block"]).filter("source < other")
-    priced = pairs.mapInArrow(_compare_rows, "lang string, source string, other string, value long, other_value long")
+    priced = rows.groupBy("lang", "block", "low", "high").applyInArrow(_compare_tiles, PRICED)
     sums = priced.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"), F.sum("other_value").alias("other_value"))
     both = F.inline(
         F.array(
