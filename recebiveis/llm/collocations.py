@@ -6,21 +6,22 @@ counted from the first part on.  A longer phrase joins in as soon as both
 phrases that it has after losing its last or its first word were found
 ``min_count`` times, and is counted for one full cycle from then on, so that it
 sees every part once and its count is exact.  Phrases of all lengths are counted
-in the same scans, and rare ones are never counted at all.
+in the same scans, and those with a rare part are never counted at all.
 
-When each phrase reached the threshold is kept in a table of ``2 ** SLOT_BITS``
-bytes, addressed by hash, whatever the input's size.  Two phrases in one slot only make
-some phrase start early: it still sees every part once.
+While they are counted, phrases are 64-bit hashes.  When each one reached the
+threshold is kept in a table of ``2 ** SLOT_BITS`` bytes, addressed by the hash,
+whatever the input's size.  Two phrases in one slot only make some phrase start
+early: it still sees every part once.  Only the frequent ones get their text, in
+a last scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,11 @@ from recebiveis.llm.words import Words, mix, range_hashes, slices
 from recebiveis.operators.lineage import materialize
 from recebiveis.session import new_run_path
 
-SCANS = 4  # parts that make one cycle
+SCANS = 2  # parts that make one cycle; more start phrases earlier, but sum up counts more often
 SLOT_BITS = 23
 NEVER = 255
-COUNTED_BYTES = 1 << 21
+SLICE_BYTES = 1 << 21
+MERGED_ROWS = 1 << 21  # counts that a task holds before it passes them on
 NO_LANGUAGE = "und"
 
 BREAKS = np.zeros(256, dtype=bool)  # bytes that no phrase crosses
@@ -39,93 +41,156 @@ BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 BETWEEN_WORDS = BREAKS.copy()
 BETWEEN_WORDS[list(b" \t")] = True
 
-COUNTS = "lang string, length int, phrase string, key long, n long"
-
-
-def _phrases_of(rows: pa.RecordBatch, reached: np.ndarray, scan: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that are due in this scan, one batch for each length."""
-    words = Words(rows.column("text").cast(pa.string()), lower=True, between=BETWEEN_WORDS)
-    langs = rows.column("lang").to_pylist()
-    codes = {lang: number for number, lang in enumerate(dict.fromkeys(langs))}
-    names = pa.array(list(codes), pa.string())
-    code = np.array([codes[lang] for lang in langs], dtype=np.int64)[words.text]
-    lang_hash = np.array([hash_of_name(lang) for lang in codes], dtype=np.uint64)
-    piece = np.cumsum(BREAKS[words.data])[words.start] + words.text if len(words.start) else words.start
-    since = np.full(len(words.start) + 1, -1)  # when the one-shorter phrase from each word on reached the threshold
-    for length in range(1, max_words + 1):
-        at = np.arange(max(0, len(words.start) - length + 1))
-        at = at[piece[at] == piece[at + length - 1]]
-        start = np.maximum(since[at], since[at + 1]) + 1 if length > 1 else np.zeros(len(at), dtype=np.int64)
-        started = start <= scan
-        at, start = at[started], start[started]
-        key = mix(range_hashes(words.hash, at, at + length) + lang_hash[code[at]], length)
-        since = np.full(len(words.start) + 1, NEVER)
-        since[at] = np.maximum(reached[key >> np.uint64(65 - len(reached).bit_length())], start)
-        due = np.flatnonzero(start + SCANS > scan)
-        _, first, n = np.unique(key[due], return_index=True, return_counts=True)
-        first = due[first]
-        parts = [words.strings(at[first] + i) for i in range(length)]
-        phrase = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
-        columns = [names.take(pa.array(code[at[first]])), pa.array(np.full(len(first), length, dtype=np.int32)), phrase]
-        columns += [pa.array(key[first].view(np.int64)), pa.array(n.astype(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "length", "phrase", "key", "n"])
-
-
-def hash_of_name(name: str) -> int:
-    """The same 64 bits for a name in every process."""
-    return int(Words(pa.array([f"l{name.encode().hex()}"])).hash[0])
-
-
-def count_scan(part: DataFrame, reached: Broadcast, scan: int, max_words: int) -> DataFrame:
-    """What one scan of one part adds to the counts; a phrase may have several rows."""
+COUNTS = "lang string, length int, key long, n long"
+NAMES = "lang string, length int, key long, phrase string"
+
+
+class Phrases:
+    """The phrases of some texts: where each one starts and its hash, which tells languages and lengths apart."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.words = Words(rows.column("text").cast(pa.string()), lower=True, between=BETWEEN_WORDS)
+        encoded = rows.column("lang").cast(pa.string()).dictionary_encode()
+        self.langs = encoded.dictionary
+        names = Words(pa.array([name.encode().hex() or "-" for name in self.langs.to_pylist()], pa.string()))
+        self.lang = encoded.indices.to_numpy()[self.words.text]
+        self._lang_hash = names.hash[self.lang]
+        start = self.words.start
+        self._piece = np.cumsum(BREAKS[self.words.data])[start] + self.words.text if len(start) else start
+
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        at = np.arange(max(0, len(self.words.start) - length + 1))
+        at = at[self._piece[at] == self._piece[at + length - 1]]
+        return at, mix(range_hashes(self.words.hash, at, at + length) + self._lang_hash[at], length)
+
+    def due(self, reached: np.ndarray, scan: int, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the phrases to count in this scan."""
+        since = np.zeros(0)
+        for length in range(1, max_words + 1):
+            at, key = self.of(length)
+            start = np.maximum(since[at], since[at + 1]) + 1 if length > 1 else np.zeros(len(at), dtype=np.int64)
+            since = np.full(len(self.words.start) + 1, NEVER)
+            since[at] = np.maximum(reached[slot_of(key, reached)], start)
+            is_due = (start <= scan) & (scan < start + SCANS)
+            yield length, at[is_due], key[is_due]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text", COUNTED_BYTES):
-                yield from _phrases_of(rows, reached.value, scan, max_words)
 
-    return part.select("lang", "text").mapInArrow(count, COUNTS)
+def slot_of(key: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return key >> np.uint64(65 - len(table).bit_length())
 
 
-def frequent_keys(counts: DataFrame, min_count: int) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key")
+def _each_slice(texts: DataFrame, compute: Callable[[Iterator[Phrases]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(Phrases(rows) for batch in batches for rows in slices(batch, "text", SLICE_BYTES))
+
+    return texts.select("lang", "text").mapInArrow(run, schema)
+
+
+def _merged(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Counts of several slices as one, in batches of bounded size."""
+    langs = {name: None for names, *_ in parts for name in names}
+    number = {name: code for code, name in enumerate(langs)}
+    lang = np.concatenate([np.array([number[name] for name in names], dtype=np.int32)[code] for names, code, *_ in parts])
+    length, key, n = (np.concatenate([part[at] for part in parts]) for at in (2, 3, 4))
+    key, first, same = np.unique(key, return_index=True, return_inverse=True)
+    n = np.bincount(same, weights=n, minlength=len(key)).astype(np.int64)
+    names = pa.array(list(langs), pa.string()).take(pa.array(lang[first]))
+    columns = [names, pa.array(length[first]), pa.array(key.view(np.int64)), pa.array(n)]
+    merged = pa.RecordBatch.from_arrays(columns, ["lang", "length", "key", "n"])
+    for begin in range(0, merged.num_rows, 1 << 16):
+        yield merged.slice(begin, 1 << 16)
+
+
+def count_scan(part: DataFrame, reached: np.ndarray, scan: int, max_words: int) -> DataFrame:
+    """What one scan of one part adds to the counts; a phrase may have several rows."""
+    known = part.sparkSession.sparkContext.broadcast(reached)
+
+    def count(found: Iterator[Phrases]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for phrases in found:
+            for length, at, key in phrases.due(known.value, scan, max_words):
+                key, first, n = np.unique(key, return_index=True, return_counts=True)
+                held.append((phrases.langs.to_pylist(), phrases.lang[at[first]], np.full(len(key), length, np.int32), key, n))
+                rows += len(key)
+            if rows > MERGED_ROWS:
+                yield from _merged(held)
+                held, rows = [], 0
+        if rows:
+            yield from _merged(held)
+
+    return _each_slice(part, count, COUNTS)
+
+
+def named_phrases(texts: DataFrame, wanted: np.ndarray, max_words: int) -> DataFrame:
+    """The text of every phrase whose slot is ``wanted``; a phrase may have several rows."""
+    marks = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def name(found: Iterator[Phrases]) -> Iterator[pa.RecordBatch]:
+        for phrases in found:
+            for length in range(1, max_words + 1):
+                at, key = phrases.of(length)
+                kept = np.flatnonzero(marks.value[slot_of(key, marks.value)])
+                key, first = np.unique(key[kept], return_index=True)
+                first = at[kept[first]]
+                parts = [phrases.words.strings(first + i) for i in range(length)]
+                text = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+                lang = phrases.langs.take(pa.array(phrases.lang[first]))
+                columns = [lang, pa.array(np.full(len(key), length, np.int32)), pa.array(key.view(np.int64)), text]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "length", "key", "phrase"])
+
+    return _each_slice(texts, name, NAMES)
 
 
 def reached_slots(counts: DataFrame, min_count: int, slot_bits: int) -> np.ndarray:
     """A mark for each slot whether a phrase in it was found ``min_count`` times."""
+    frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     slot = F.shiftrightunsigned("key", 64 - slot_bits).alias("slot")
     bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))
-    found = frequent_keys(counts, min_count).select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(bits.alias("bits"))
-    found = found.toArrow()  # a row for 64 slots at most
+    # No more than a row for 64 slots.
+    found = frequent.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(bits.alias("bits")).toArrow()
     words = np.zeros((1 << slot_bits) // 64, dtype=np.int64)
     words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
 
 
-def phrase_counts(docs: DataFrame, min_count: int, max_words: int, slot_bits: int = SLOT_BITS) -> DataFrame:
-    """``(lang, length, phrase, key, n)``: counts to be summed, complete for all phrases found ``min_count`` times."""
+def in_slots(counts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The counts whose slot is ``wanted``, without a shuffle."""
+    words = np.packbits(wanted, bitorder="little").view(np.int64)
+    used = np.flatnonzero(words)
+    marks = counts.sparkSession.createDataFrame(pa.table({"word": used, "bits": words[used]}))  # a row for 64 slots at most
+    slot = F.shiftrightunsigned("key", 65 - len(wanted).bit_length())
+    found = counts.withColumn("slot", slot).join(F.broadcast(marks), F.expr("slot div 64 = word"))
+    return found.filter(F.expr("getbit(bits, cast(slot % 64 as int)) = 1")).select(*counts.columns)
+
+
+def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, slot_bits: int = SLOT_BITS) -> tuple[DataFrame, DataFrame]:
+    """All phrases found ``min_count`` times, as ``(lang, length, phrase, n)``, and ``(lang, words)``: all words counted.
+
+    ``docs`` is read once for each scan.
+    """
     spark = docs.sparkSession
-    base = new_run_path(spark, "phrase_counts")
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SCANS)).cast("int")
-    texts.select("lang", "text", part.alias("part")).write.partitionBy("part").parquet(f"{base}/texts")
-    parts = spark.read.schema("lang string, text string, part int").parquet(f"{base}/texts")
-    reached = np.full(1 << slot_bits, NEVER, dtype=np.uint8)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SCANS))
+    base = new_run_path(spark, "phrase_counts")
     written = spark.read.schema(f"{COUNTS}, scan int")
+    reached = np.full(1 << slot_bits, NEVER, dtype=np.uint8)
     scan, last = 0, SCANS
     while scan < last:
-        known = spark.sparkContext.broadcast(reached)
-        part = parts.filter(F.col("part") == scan % SCANS)
-        count_scan(part, known, scan, max_words).write.parquet(f"{base}/counts/scan={scan}")
-        known.destroy()
+        count_scan(texts.filter(part == scan % SCANS), reached, scan, max_words).write.parquet(f"{base}/scan={scan}")
         # Phrases that are still being counted started within the last cycle.
-        recent = written.parquet(f"{base}/counts").filter((F.col("length") < max_words) & (F.col("scan") > scan - SCANS))
+        recent = written.parquet(base).filter((F.col("length") < max_words) & (F.col("scan") > scan - SCANS))
         new = reached_slots(recent, min_count, slot_bits) & (reached == NEVER)
         if new.any():
             reached = np.where(new, np.uint8(scan), reached)
             last = scan + 1 + SCANS  # what starts now needs a full cycle
         scan += 1
-    return written.parquet(f"{base}/counts").drop("scan")
+    counts = written.parquet(base)
+    wanted = (reached != NEVER) | reached_slots(counts.filter(F.col("length") == max_words), min_count, slot_bits)
+
+    names = named_phrases(texts, wanted, max_words).distinct()
+    sums = in_slots(counts, wanted).groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    sizes = counts.filter("length = 1").groupBy("lang").agg(F.sum("n").alias("words"))
+    return names.join(sums, "key").drop("key"), sizes
 
 
 def collocations(
@@ -142,12 +207,8 @@ def collocations(
 
     Columns: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language), ``score``.
     """
-    counts = phrase_counts(docs, min_count, max_words)
-    sizes = counts.filter("length = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    # Most phrases are rare: only the keys of the others lead to a sum by text.
-    likely = counts.join(frequent_keys(counts, min_count), "key", "left_semi")
-    sums = likely.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-    frequent = materialize(sums.filter(F.col("n") >= min_count))
+    frequent, sizes = frequent_phrases(docs, min_count, max_words)
+    frequent = materialize(frequent)
     candidates = frequent.filter("length > 1").select("lang", "length", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
     cuts = candidates.withColumn("k", F.explode(F.expr("sequence(1, length - 1)"))).select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recebiveis.llm.collocations import collocations, phrase_counts
+from recebiveis.llm.collocations import collocations, frequent_phrases
 from recebiveis.llm.sharding import ROW_BYTES, with_shards, write_shards
 from recebiveis.llm.source_divergence import Vocabulary, divergence_report, source_distances
 from recebiveis.session import new_run_path
@@ -150,7 +150,7 @@ def test_collocations_equal_brute_force(docs, rows):
 
 def test_phrase_counts_are_exact_when_phrases_share_slots(docs, rows):
     """With 64 slots nearly every phrase shares one, so that many start early."""
-    counts = phrase_counts(docs, 10, 3, slot_bits=6).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter("n >= 10")
+    counts = frequent_phrases(docs, 10, 3, slot_bits=6)[0].select("lang", "phrase", "n")
     want = {(lang, " ".join(p), n) for lang, f in phrases_of(rows).items() for p, n in f.items() if n >= 10}
     assert {tuple(row) for row in counts.collect()} == want
 
