@@ -11,8 +11,8 @@ in the same scans, and those with a rare part are never counted at all.
 While they are counted, phrases are 64-bit hashes.  When each one reached the
 threshold is kept in a table of ``2 ** SLOT_BITS`` bytes, addressed by the hash,
 whatever the input's size.  Two phrases in one slot only make some phrase start
-early: it still sees every part once.  Only the frequent ones get their text, in
-a last scan.
+early: it still sees every part once.  Only the frequent ones get their text
+back in the end.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from recebiveis.session import new_run_path
 SCANS = 2  # parts that make one cycle; more start phrases earlier, but sum up counts more often
 SLOT_BITS = 23
 NEVER = 255
+NAMING_PARTS = 4
 SLICE_BYTES = 1 << 21
 MERGED_ROWS = 1 << 21  # counts that a task holds before it passes them on
 NO_LANGUAGE = "und"
@@ -141,18 +142,21 @@ def named_phrases(texts: DataFrame, wanted: np.ndarray, max_words: int) -> DataF
     return _each_slice(texts, name, NAMES)
 
 
-def reached_slots(counts: DataFrame, min_count: int, slot_bits: int) -> np.ndarray:
-    """A mark for each slot whether a phrase in it was found ``min_count`` times."""
-    frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+def slots_of(keys: DataFrame, slot_bits: int) -> np.ndarray:
+    """A mark for each slot whether a key falls into it."""
     slot = F.shiftrightunsigned("key", 64 - slot_bits).alias("slot")
     bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))
     # No more than a row for 64 slots.
-    found = frequent.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(bits.alias("bits")).toArrow()
+    found = keys.select(slot).groupBy(F.expr("slot div 64").alias("word")).agg(bits.alias("bits")).toArrow()
     words = np.zeros((1 << slot_bits) // 64, dtype=np.int64)
     words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
 
 
+def found_often(counts: DataFrame, min_count: int) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+
+
 def in_slots(counts: DataFrame, wanted: np.ndarray) -> DataFrame:
     """The counts whose slot is ``wanted``, without a shuffle."""
     words = np.packbits(wanted, bitorder="little").view(np.int64)
@@ -179,18 +183,21 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, slot_bits:
         count_scan(texts.filter(part == scan % SCANS), reached, scan, max_words).write.parquet(f"{base}/scan={scan}")
         # Phrases that are still being counted started within the last cycle.
         recent = written.parquet(base).filter((F.col("length") < max_words) & (F.col("scan") > scan - SCANS))
-        new = reached_slots(recent, min_count, slot_bits) & (reached == NEVER)
+        new = slots_of(found_often(recent, min_count), slot_bits) & (reached == NEVER)
         if new.any():
             reached = np.where(new, np.uint8(scan), reached)
             last = scan + 1 + SCANS  # what starts now needs a full cycle
         scan += 1
     counts = written.parquet(base)
-    wanted = (reached != NEVER) | reached_slots(counts.filter(F.col("length") == max_words), min_count, slot_bits)
-
-    names = named_phrases(texts, wanted, max_words).distinct()
-    sums = in_slots(counts, wanted).groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    longest = slots_of(found_often(counts.filter(F.col("length") == max_words), min_count), slot_bits)
+    sums = materialize(found_often(in_slots(counts, (reached != NEVER) | longest), min_count))
+    # Frequent phrases stand in many documents: most get their text from a few, the others from all.
+    some = texts.filter(F.pmod(F.xxhash64("text", "doc_id"), F.lit(NAMING_PARTS)) == 0)
+    named = materialize(named_phrases(some, slots_of(sums, slot_bits), max_words).distinct().join(sums, "key"))
+    unnamed = materialize(sums.join(named, "key", "left_anti"))
+    others = named_phrases(texts, slots_of(unnamed, slot_bits), max_words).distinct().join(unnamed, "key")
     sizes = counts.filter("length = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    return names.join(sums, "key").drop("key"), sizes
+    return named.unionByName(others).drop("key"), sizes
 
 
 def collocations(
