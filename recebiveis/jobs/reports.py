@@ -31,8 +31,9 @@ from recebiveis.operators.prepare import canonical_stages, working_rows
 from recebiveis.operators.pushdown import combine_partials, eager_partials
 from recebiveis.plans import report as plans
 from recebiveis.session import new_run_path
+from recebiveis.sources.monthly import monthly_operations
 from recebiveis.sources.sinks import read_report_table, write_report_table
-from recebiveis.sources.tables import Sources, landed_columns
+from recebiveis.sources.tables import Sources, missing_columns
 
 # Generation time used by the export manifest job, so reruns are repeatable.
 MANIFEST_TIME = _dt.datetime(2025, 1, 2, 3, 4, 5)
@@ -50,11 +51,17 @@ def load_partials(
     group: str | None = ADMIN_GROUP,
     filters: ReportFilters | None = ReportFilters(),
     scoped: bool = True,
+    without: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
-    """Partial measures of the scoped, filtered W per ``keys``, aggregated before the join."""
+    """Partial measures of the scoped, filtered W per ``keys``, aggregated before the join.
+
+    With a period, only its months are read.  Columns named in ``without`` are left out.
+    """
     src = Sources(spark, folder)
+    by_month = filters is not None and filters.dates.mode == "range"
+    operations = monthly_operations(spark, folder) if by_month else src.operations
     return eager_partials(
-        src.operations, src.client_managers, src.aliases, list(keys), filters=filters, group=group, scoped=scoped
+        operations.drop(*without), src.client_managers, src.aliases, list(keys), filters=filters, group=group, scoped=scoped
     )
 
 
@@ -75,8 +82,12 @@ def commission_report_for(
     filters: ReportFilters = ReportFilters(),
     write: bool = True,
 ) -> DataFrame:
-    """The report for one group, written as a table and read back in display order."""
-    partials = materialize(load_partials(spark, folder, group=group, filters=filters))
+    """The report for one group, written as a table and read back in display order.
+
+    A source without a term column gives a report without one.
+    """
+    missing = missing_columns(spark, folder)
+    partials = materialize(load_partials(spark, folder, group=group, filters=filters, without=missing))
     report = plans.report_from_rows_partials(partials, list(SUMMARY_KEYS))
     if not write:
         return order_report(report).select(*REPORT_OUTPUT)
@@ -106,9 +117,8 @@ def originator_report(spark: SparkSession, folder: str, group: str = ADMIN_GROUP
     term column gives a report without one.
     """
     src = Sources(spark, folder)
-    landed = landed_columns(spark, folder, "fato_operacoes")
-    operations = src.operations.drop(*[c for c in ("captador", "prazo_medio") if c not in landed])
-    keys = ("captador", *SUMMARY_KEYS) if "captador" in landed else SUMMARY_KEYS
+    operations = src.operations.drop(*missing_columns(spark, folder))
+    keys = ("captador", *SUMMARY_KEYS) if "captador" in operations.columns else SUMMARY_KEYS
     partials = eager_partials(
         operations, src.client_managers, src.aliases, keys, filters=ReportFilters(), group=group, scoped=True
     )

@@ -17,9 +17,11 @@ from recebiveis.jobs.sql_fragments import brl_sql, decimal_comma_sql, short_date
 from recebiveis.operators import aggregate, facets, filters, formatting, ranking
 from recebiveis.operators.filters import DateFilter, ReportFilters
 from recebiveis.operators.lineage import materialize
-from recebiveis.operators.prepare import coerce_dates
+from recebiveis.operators.prepare import coerce_dates, working_rows
+from recebiveis.operators.pushdown import eager_partials
 from recebiveis.plans.report import report_from_rows_partials
-from recebiveis.sources.tables import Sources
+from recebiveis.sources.monthly import monthly_operations
+from recebiveis.sources.tables import Sources, missing_columns
 
 W = f"({WORKING_ROWS_SQL})"
 
@@ -50,7 +52,10 @@ SELECT cedente, gerente, etapa, data, prazo_medio, valor_desagio AS desagio, val
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
-    return filters.filter_date_range(load_working_rows(spark, folder), RANGE_FILTER)
+    """The period is applied before the join, where it selects the months to read."""
+    src = Sources(spark, folder)
+    period = filters.filter_date_range(monthly_operations(spark, folder), RANGE_FILTER)
+    return working_rows(period, src.client_managers, src.aliases)
 
 
 FILTER_DATE_RANGE_SQL = f"""
@@ -134,9 +139,11 @@ GROUP BY cedente, gerente, etapa
 
 
 def group_summary_adaptive(spark: SparkSession, folder: str) -> DataFrame:
-    named = [c for c in Sources(spark, folder).operations.columns if c == "captador"]
-    keys = [*named, *aggregate.SUMMARY_KEYS]
-    return aggregate.lines_from_partials(_partials(spark, folder, keys), keys)
+    """Lines led by originator if the source names originators; without a term if it has none."""
+    src = Sources(spark, folder)
+    operations = src.operations.drop(*missing_columns(spark, folder))
+    keys = [*(["captador"] if "captador" in operations.columns else []), *aggregate.SUMMARY_KEYS]
+    return aggregate.lines_from_partials(eager_partials(operations, src.client_managers, src.aliases, keys), keys)
 
 
 GROUP_SUMMARY_ADAPTIVE_SQL = f"""

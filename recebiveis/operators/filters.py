@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 ADMIN_GROUP = "ADM"
 NO_GROUP = "SEM_GRUPO"
+MONTH_COLUMN = "mes_operacao"  # yyyy-MM of the date, where a table is stored by month
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,13 @@ def date_condition(data: Column, dates: DateFilter) -> Column | None:
 
 
 def filter_date_range(rows: DataFrame, dates: DateFilter, column: str = "data") -> DataFrame:
+    """Keep the rows of a period; a table stored by month then only reads the period's months."""
     cond = date_condition(F.col(column), dates)
-    return rows if cond is None else rows.filter(cond)
+    if cond is None:
+        return rows
+    if dates.mode == "range" and MONTH_COLUMN in rows.columns:
+        rows = rows.filter(F.col(MONTH_COLUMN).between(f"{dates.lo:%Y-%m}", f"{dates.hi:%Y-%m}"))
+    return rows.filter(cond)
 
 
 def filter_in_list(rows: DataFrame, column: str, values) -> DataFrame:

@@ -29,6 +29,12 @@ def landed_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
     return spark.read.parquet(table_location(folder, name)).columns
 
 
+def missing_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The operations' optional columns, originator and term, that the source doesn't carry."""
+    landed = landed_columns(spark, folder, "fato_operacoes")
+    return [c for c in ("captador", "prazo_medio") if c not in landed]
+
+
 def stream_location(folder: str, name: str) -> str:
     """The table as a glob: the file stream source then accepts either a
     single file or a folder of part files under the same name."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from recebiveis.jobs import reports
+from recebiveis.jobs import reports, working
 from recebiveis.sources.schemas import SOURCE_SCHEMAS
 
 # id, tax id, client, stage, date, term, discount, gross value, originator
@@ -68,3 +68,11 @@ def test_the_written_table_has_display_headers(spark, landing, monkeypatch, tmp_
     monkeypatch.setattr(reports, "new_run_path", lambda *_: path)
     reports.commission_report(spark, landing()).collect()
     assert spark.read.parquet(path).columns == "cedente,gerente,etapa,data,DESAGIO,VALOR OPERADO,PRAZO MEDIO".split(",")
+
+
+def test_summary_and_report_leave_out_what_the_source_lacks(spark, landing):
+    path = landing("prazo_medio", "captador")
+    summary = working.group_summary_adaptive(spark, path)
+    assert summary.columns == ["cedente", "gerente", "etapa", "data", "valor_desagio", "valor_bruto"]
+    assert summary.count() == 4
+    assert "prazo_medio" not in reports.commission_report(spark, path).columns
