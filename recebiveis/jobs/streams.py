@@ -16,17 +16,6 @@ from recebiveis.session import new_run_path
 from recebiveis.sources.tables import Sources
 from recebiveis.streaming import derived, late, upsert
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("cedente", T.StringType()),
-        T.StructField("gerente", T.StringType()),
-        T.StructField("etapa", T.StringType()),
-        T.StructField("data", T.TimestampNTZType()),
-        T.StructField("valor_desagio", T.DecimalType(28, 2)),
-        T.StructField("valor_bruto", T.DecimalType(28, 2)),
-        T.StructField("prazo_medio", T.DoubleType()),
-    ]
-)
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("username", T.StringType()),
@@ -64,7 +53,7 @@ def streaming_group_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = new_run_path(spark, "streaming_group_summary")
     refresh = derived.summary_refresher(src.client_managers, src.aliases, f"{base}/summary")
     upsert.run_upsert(spark, folder, f"{base}/target", f"{base}/checkpoint", after_merge=[refresh])
-    return derived.read_latest(spark, f"{base}/summary", SUMMARY_SCHEMA)
+    return derived.read_summary(spark, f"{base}/summary")
 
 
 STREAMING_GROUP_SUMMARY_SQL = f"""

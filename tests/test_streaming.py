@@ -19,7 +19,7 @@ from recebiveis.operators.versions import current_version
 from recebiveis.plans.users import totals_per_user
 from recebiveis.sources.tables import Sources
 from recebiveis.streaming import derived, late, upsert
-from recebiveis.jobs.streams import DAILY_SCHEMA, SUMMARY_SCHEMA, TOTALS_SCHEMA
+from recebiveis.jobs.streams import DAILY_SCHEMA, TOTALS_SCHEMA
 from tests.conftest import assert_same_rows, folder
 
 PARTS = 4
@@ -82,7 +82,7 @@ def test_streamed_summary_and_totals_follow_corrections(spark, landing):
     upsert.run_upsert(spark, root, f"{work}/t", f"{work}/c", max_files_per_trigger=2, buckets=4, after_merge=refresh)
     current_rows = working_rows(current_version(src.operations), src.client_managers, src.aliases)
     expected_summary = group_summary(current_rows.filter("data IS NOT NULL")).collect()
-    got_summary = derived.read_latest(spark, f"{work}/summary", SUMMARY_SCHEMA).collect()
+    got_summary = derived.read_summary(spark, f"{work}/summary").collect()
     assert_same_rows([tuple(r) for r in got_summary], [tuple(r) for r in expected_summary])
     expected_totals = totals_per_user(current_rows, src.entitlements).collect()
     got_totals = derived.read_latest(spark, f"{work}/totals", TOTALS_SCHEMA).collect()
