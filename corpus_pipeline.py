@@ -15,7 +15,7 @@ from recebiveis.llm.decontaminate import with_leaks
 from recebiveis.llm.line_dedup import dedup_lines
 from recebiveis.llm.ngram_join import similar_documents
 from recebiveis.llm.queries import corpus_table, tokenizer_path
-from recebiveis.llm.repetition import with_repetition
+from recebiveis.llm.repetition import MIN_WORDS, with_repetition
 from recebiveis.session import new_run_path
 
 
@@ -25,10 +25,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has; all documents stay."""
-    return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(
-        *docs.columns
-    )
+    """Take out lines that an earlier document has, and documents that this leaves too short for the quality rules."""
+    left = dedup_lines(docs)
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != ""))
+    kept = left.filter((F.col("n_dropped") == 0) | (words >= MIN_WORDS))
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
