@@ -29,7 +29,7 @@ WRAPPER, FORM = 3, 4  # no content themselves, but an article may begin inside
 
 LONG_LINE = 10  # words; menus and labels are shorter
 COPY_PERCENT = 80  # of the text in long lines that copies of a page share
-TEMPLATE_PAGES = 50
+COPY_WORDS = 50  # in those lines; pages at different paths that share less only have a notice in common
 
 _HIDDEN = set("head script style noscript template svg iframe object canvas select textarea button dialog".split())
 _FURNITURE = set("nav aside footer menu".split())
@@ -177,39 +177,41 @@ def _body(lines: list[tuple[str, int]]) -> tuple[bool, dict[str, int]]:
     return mostly, long if mostly else own
 
 
-def _copies(one: tuple[bool, dict[str, int]], two: tuple[bool, dict[str, int]]) -> bool:
-    """Whether the long lines of two pages are mostly the same; where short lines count, all have to be."""
+def _copies(one: tuple[bool, dict[str, int]], two: tuple[bool, dict[str, int]], same_path: bool) -> bool:
+    """Whether the long lines of two pages are mostly the same; where short lines count, all have to be.
+
+    At different paths they also have to share as much text as an article has.
+    """
     if not (one[0] and two[0]):
         return one == two
-    shared = sum(size for line, size in one[1].items() if line in two[1])
-    return shared * 100 >= COPY_PERCENT * max(sum(one[1].values()), sum(two[1].values()))
+    shared = [line for line in one[1] if line in two[1]]
+    if sum(map(len, shared)) * 100 < COPY_PERCENT * max(sum(one[1].values()), sum(two[1].values())):
+        return False
+    # Scripts without blanks have one "word" to a line, so their length counts.
+    return same_path or sum(max(line.count(" ") + 1, len(line) // 10) for line in shared) >= COPY_WORDS
 
 
 def with_neighbours(pages: Iterator[tuple]) -> Iterator[tuple[tuple, list[tuple | None]]]:
     """Each page with the nearest pages before and after it that are no copies of it.
 
     Copies in a row are held until another page comes, equal ones with one list
-    of lines.  Text that stands on ``TEMPLATE_PAGES`` different pages in a row is
-    template after all, so then these are each other's neighbours.
+    of lines.  Pages whose markup settles every line need no neighbour and are
+    not held.
     """
-    before, run, body = None, [], (False, {})
-    versions: dict[tuple, tuple] = {}
+    before, last, first, run, body = None, None, None, [], (False, {})
+    versions: dict[tuple, list] = {}
     for page in pages:
-        own, key = _body(page[4]), tuple(page[4])
-        if run and (page[2] != run[0][2] or not _copies(own, body)):
+        own = _body(page[4])
+        if first is None or page[2] != first[2] or not (
+            page[4] == first[4] or _copies(own, body, page[3] == first[3])
+        ):
             yield from ((one, [before, page]) for one in run)
-            before, run, versions = run[-1], [], {}
-        elif key not in versions and len(versions) == TEMPLATE_PAGES:
-            others = list(versions.values())
-            places = {id(other[4]): at for at, other in enumerate(others)}
-            for one in run:
-                at = places[id(one[4])]
-                yield one, [others[at - 1], others[(at + 1) % len(others)]]
-            before, run, versions = run[-1], [], {}
-        if not run:
-            body = own
-        page = (*page[:4], versions.setdefault(key, page)[4])
-        run.append(page)
+            before, first, body, run, versions = last, page, own, [], {}
+        last = page
+        if any(kind == OTHER for _, kind in page[4]):
+            run.append((*page[:4], versions.setdefault(tuple(page[4]), page[4])))
+        else:
+            yield page, []
     yield from ((one, [before, None]) for one in run)
 
 
