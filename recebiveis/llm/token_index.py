@@ -52,11 +52,12 @@ class WaveletMatrix:
         planes = np.zeros((depth, width), dtype=np.uint8)
         zeros = []
         for level in range(depth):
-            bits = (tokens & (1 << (depth - 1 - level))).astype(bool)
+            bits = (tokens & tokens.dtype.type(1 << (depth - 1 - level))) != 0
             packed = np.packbits(bits)
             planes[level, : len(packed)] = packed
-            zeros.append(len(tokens) - int(np.count_nonzero(bits)))
-            tokens = np.concatenate([tokens[~bits], tokens[bits]])
+            clear = np.flatnonzero(~bits)  # taking by index is twice as fast as by mask
+            zeros.append(len(clear))
+            tokens = np.concatenate([tokens.take(clear), tokens.take(np.flatnonzero(bits))])
         ones = np.bitwise_count(planes).reshape(depth, -1, SAMPLE_BITS // 8).sum(axis=2, dtype=np.uint64)
         samples = (np.cumsum(ones, axis=1) - ones).astype("<u4")
         return cls(size, zeros, planes.tobytes(), samples.tobytes())
@@ -125,8 +126,8 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             bits = np.unpackbits(self.planes[level], count=self.size).view(bool)
             placed = np.empty_like(found)
-            placed[~bits] = found[: self.zeros[level]]
-            placed[bits] = found[self.zeros[level] :] | found.dtype.type(1 << (len(self.zeros) - 1 - level))
+            placed[np.flatnonzero(~bits)] = found[: self.zeros[level]]
+            placed[np.flatnonzero(bits)] = found[self.zeros[level] :] | found.dtype.type(1 << (len(self.zeros) - 1 - level))
             found = placed
         return found
 
