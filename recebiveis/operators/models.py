@@ -130,11 +130,12 @@ def operation_anomaly_flags(rows: DataFrame) -> DataFrame:
         "valor": value,
     }
     logs = {name: F.signum(one) * F.log1p(F.abs(one)) for name, one in measures.items()}
-    base = rows.select(
+    # Stored, as the norms of stages and clients and the scores all read it.
+    base = materialize(rows.select(
         "id_operacao", "carregado_em", "cedente", "gerente", "etapa",
         F.coalesce("cedente", F.lit("")).alias("_c"), F.coalesce("etapa", F.lit("")).alias("_e"),
         *[one.alias(name) for name, one in logs.items()],
-    )
+    ))
 
     def quartiles(prefix: str) -> list:
         return [

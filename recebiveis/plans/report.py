@@ -98,7 +98,7 @@ def detail_export(
     The TOTAL line is blank apart from its label, and only present when at
     least one row is shown.
     """
-    head = ranking.head_rows(scoped_rows(rows, group, filters), n)
+    head = materialize(ranking.head_rows(scoped_rows(rows, group, filters), n))  # for the lines and the TOTAL
     text = ["cedente", "gerente", "etapa"]
     body = head.select(
         "linha",

@@ -48,6 +48,15 @@ def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
     assert abs(got["b"] - 20_000) <= 0.05 * 20_000
 
 
+def test_stored_sketches_merge_to_the_count_of_all_rows(spark):
+    rows = spark.range(30_000).selectExpr("id % 3 AS part", "'a' AS g", "concat('c', id % 5000) AS v")
+    few = spark.range(90).selectExpr("id % 3 AS part", "'b' AS g", "concat('c', id % 50) AS v")
+    sketches = approximate.distinct_sketches(rows.union(few), ["g", "part"], "v")
+    assert sketches.count() == 6
+    got = {r.g: r._n for r in approximate.distinct_from_sketches(sketches, "g").collect()}
+    assert got["b"] == 50 and abs(got["a"] - 5000) <= 0.05 * 5000
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_term_quantiles_rank_within_one_percent(spark, tables):
     pdf = operations_pdf(tables)
