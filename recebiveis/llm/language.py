@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +133,7 @@ def identify(rows: DataFrame, model: TrigramModel, keys: list[str]) -> DataFrame
             for part in slices(batch, "text"):
                 found = shared.value.scores(part.column("text"))
                 guess = [shared.value.languages[at] for at in found.argmax(axis=1)]
-                blank = ~found.any(axis=1)
+                blank = pc.equal(pc.fill_null(pc.binary_length(part.column("text")), 0), 0).to_numpy(zero_copy_only=False)
                 columns = [part.column(name) for name in kept]
                 columns += [pa.array(list(found), pa.list_(pa.float64())), pa.array(guess, pa.string(), mask=blank)]
                 yield pa.RecordBatch.from_arrays(columns, [*kept, "scores", "text_lang"])
