@@ -48,9 +48,9 @@ def resolve_group(spark: SparkSession, folder: str, user: str | None, group: str
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write display headers and ``;``-separated text; fails if ``path`` exists."""
+    """Write ``;``-separated text with display headers, in order over the numbered part files; fails if ``path`` exists."""
     headers = header_names(df)
-    df.select(*[F.col(c).alias(headers[c]) for c in df.columns]).coalesce(1).write.options(**CSV_OPTIONS).csv(path)
+    df.select(*[F.col(c).alias(headers[c]) for c in df.columns]).write.options(**CSV_OPTIONS).csv(path)
 
 
 def _filters(args) -> ReportFilters:
