@@ -1,11 +1,9 @@
 """The exports of all logged requests at once: their first detail rows, and their headers and footers.
 
-An export shows the first rows of what its request keeps.  Rows of one client,
-manager, stage and day are all kept or all left out by a request, so the first
-rows of each such group are enough to choose from.  A request takes its first
-groups from the partial measures, at most as many as it shows rows, and only
-those groups' rows are joined to it: a task holds a bounded number of rows for
-each request, however many the request keeps.
+An export shows the first rows of what its request keeps.  The first rows of a
+request are among the first rows of the cells that it is made of
+(:mod:`recebiveis.plans.request_cells`), so each request chooses from a bounded
+number of rows, however many it keeps.
 """
 
 from __future__ import annotations
@@ -17,7 +15,8 @@ from recebiveis.functions.formatting import brl_export, short_date, timestamp_te
 from recebiveis.operators.aggregate import SUMMARY_KEYS
 from recebiveis.operators.lineage import materialize
 from recebiveis.plans.report import CONFIDENTIAL_NOTE, EXPORT_ROWS, FILTERED_SUFFIX, REPORT_TITLE
-from recebiveis.plans.requests import kept_partials, request_totals, resolved_requests
+from recebiveis.plans.request_cells import CELL, asked_cells, cells
+from recebiveis.plans.requests import first_equals, request_totals, resolved_requests, visible_managers, with_equals
 
 TEXT = list(SUMMARY_KEYS)
 AMOUNTS = ["prazo_medio", "valor_desagio", "valor_bruto"]
@@ -34,29 +33,18 @@ def _first(rows: DataFrame, groups: list[str], order: list[Column], n: int) -> D
     return rows.withColumn("linha", place).filter(F.col("linha") <= n)
 
 
-def request_details(
-    requests: DataFrame, entitlements: DataFrame, rows: DataFrame, daily: DataFrame, shown: int = EXPORT_ROWS
-) -> DataFrame:
-    """Each request's first ``shown`` rows in export formatting and a TOTAL line; none if it keeps no row.
-
-    ``rows`` is W, ``daily`` its partial measures per client, manager, stage and day.
-    """
-    order = _nulls_last("data", *AMOUNTS)
-    by_day = materialize(_first(rows.withColumn("dia", F.to_date("data")), [*TEXT, "dia"], order, shown).drop("linha"))
-    # Requests without a range don't look at days: the first rows with and without a date are enough.
-    dated = by_day.withColumn("com_data", F.col("dia").isNotNull())
-    all_time = _first(dated, [*TEXT, "com_data"], order, shown).drop("linha").withColumn("dia", F.lit(None).cast("date"))
-    choices = dated.withColumn("por_dia", F.lit(True)).unionByName(all_time.withColumn("por_dia", F.lit(False)))
-
-    modes = resolved_requests(requests, entitlements).select("pedido_id", (F.col("modo") == "range").alias("por_dia"))
-    kept = kept_partials(requests, entitlements, daily=daily).join(modes, "pedido_id")
-    groups = kept.select(
-        "pedido_id", "por_dia", *TEXT, F.when(F.col("por_dia"), F.to_date("data")).alias("dia"), F.col("data").isNotNull().alias("com_data")
+def request_details(requests: DataFrame, entitlements: DataFrame, rows: DataFrame, shown: int = EXPORT_ROWS) -> DataFrame:
+    """Each request's first ``shown`` rows of W in export formatting and a TOTAL line; none if it keeps no row."""
+    order = _nulls_last(*TEXT, "data", *AMOUNTS)
+    asked = with_equals(resolved_requests(requests, entitlements))
+    first_rows = cells(
+        rows.select(*TEXT, "data", *AMOUNTS, F.to_date("data").alias("dia")),
+        requests,
+        lambda parts: _first(parts, CELL, order, shown).drop("linha"),
     )
-    first_groups = _first(groups, ["pedido_id"], [*_nulls_last(*TEXT), F.desc("com_data"), *_nulls_last("dia")], shown)
-    chosen = first_groups.select("pedido_id", *[F.col(name).alias(f"_{name}") for name in ("por_dia", *TEXT, "dia", "com_data")])
-    same = [choices[name].eqNullSafe(chosen[f"_{name}"]) for name in ("por_dia", *TEXT, "dia", "com_data")]
-    head = materialize(_first(chosen.join(choices, same), ["pedido_id"], _nulls_last(*TEXT, "data", *AMOUNTS), shown))
+    choices = asked_cells(first_equals(asked), visible_managers()).join(first_rows, CELL)
+    head = _first(choices, ["pedido_id"], order, shown).drop(*CELL).withColumnRenamed("pedido_id", "igual_a")
+    head = materialize(head.join(asked.select("pedido_id", "igual_a"), "igual_a"))
 
     lines = head.select(
         "pedido_id",
@@ -71,10 +59,10 @@ def request_details(
 
 
 def request_manifests(
-    requests: DataFrame, entitlements: DataFrame, daily: DataFrame, heading: str = REPORT_TITLE, shown: int = EXPORT_ROWS
+    requests: DataFrame, entitlements: DataFrame, rows: DataFrame, heading: str = REPORT_TITLE, shown: int = EXPORT_ROWS
 ) -> DataFrame:
     """Each request's title with its filter mark, generation time, row count and note."""
-    counts = request_totals(requests, entitlements, daily=daily).select("pedido_id", "n_linhas")
+    counts = request_totals(requests, entitlements, rows).select("pedido_id", "n_linhas")
     period = F.col("data_inicio").isNotNull() & F.col("data_fim").isNotNull()
     chosen = [F.size(name) > 0 for name in ("cedentes", "gerentes", "etapas")]
     filtered = period | chosen[0] | chosen[1] | chosen[2]

@@ -6,7 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 from recebiveis.operators.pushdown import eager_partials
+from recebiveis.operators.prepare import working_rows
 from recebiveis.plans import requests as plans
+from recebiveis.plans.request_cells import asked_cells
+from recebiveis.plans.request_exports import request_details
 from recebiveis.sources.schemas import CLIENT_MANAGERS, ENTITLEMENTS, MANAGER_ALIASES, OPERATIONS, REPORT_REQUESTS
 from tests.conftest import assert_same_rows
 
@@ -61,3 +64,26 @@ def test_changes_count_rows_loaded_after_the_last_request(spark):
     found = plans.changes_since(plans.latest_requests(requests), users, *parts).collect()
     # Rows loaded at the very moment of the request are not new.
     assert_same_rows(found, [("ana", 2, "C1", "SUL", "PAGO", 1, Decimal("5.00"), 2, Decimal("12.00"))])
+
+
+def spread(spark):
+    """Operations of many clients, one on each day of two years, and a request from mid-January 2023 to early March 2024."""
+    days = [dt.date(2023, 1, 1) + dt.timedelta(at) for at in range(730)]
+    rows = [(at, "1", f"C{at:03d}", "PAGO", str(day), Decimal(1), Decimal(1), Decimal(at), None, DAY) for at, day in enumerate(days)]
+    asked = [(1, "ana", DAY, dt.date(2023, 1, 20), dt.date(2024, 3, 2), [], [], []), (2, "ana", DAY, dt.date(2023, 5, 2), dt.date(2023, 5, 1), [], [], [])]
+    ops, dims, aliases, requests, users = frames(spark, rows, asked)
+    return working_rows(ops, dims, aliases), requests, users, range(19, 427)
+
+
+def test_a_long_period_is_read_by_whole_months_and_the_days_at_its_ends(spark):
+    rows, requests, users, kept = spread(spark)
+    asked = asked_cells(plans.resolved_requests(requests, users), plans.visible_managers())
+    assert asked.groupBy("pedido_id").count().collect() == [(1, 12 + 13 + 2)]  # days of January, months, days of March
+    totals = plans.request_totals(requests, users, rows).select("pedido_id", "n_linhas", "total_valor_operado").collect()
+    assert_same_rows(totals, [(1, len(kept), Decimal(sum(kept))), (2, 0, Decimal(0))])
+
+
+def test_an_export_takes_its_first_rows_from_all_parts_of_its_period(spark):
+    rows, requests, users, kept = spread(spark)
+    lines = request_details(requests, users, rows, shown=15).orderBy("linha").collect()
+    assert [line["cedente"] for line in lines] == [f"C{at:03d}" for at in kept[:15]] + ["TOTAL"]
