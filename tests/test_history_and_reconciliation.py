@@ -13,7 +13,7 @@ from recebiveis.operators.filters import DateFilter, ReportFilters, filter_date_
 from recebiveis.operators.history import month_close_restatement, state_as_of
 from recebiveis.operators.reconcile import orphan_manager_candidates, report_value_bridge
 from recebiveis.session import new_run_path
-from recebiveis.sources.monthly import monthly_operations, read_monthly, write_monthly
+from recebiveis.sources.monthly import OPEN_FILES, monthly_operations, read_monthly, write_monthly
 from recebiveis.sources.schemas import CLIENT_MANAGERS, MANAGER_ALIASES, OPERATIONS
 from tests.conftest import assert_same_rows, folder
 
@@ -69,6 +69,17 @@ def test_operations_without_a_date_are_stored_too(spark, tables):
     assert [(row["data"], row["mes_operacao"]) for row in read_monthly(spark, path).collect()] == [(None, None)] * 2
 
 
+def test_months_are_written_without_moving_or_sorting_rows(spark, tables, monkeypatch):
+    rows, _, _ = tables([operation(at, "1", "Alfa", f"2024-{at:02d}-10", 5, "2024-12-11") for at in range(1, 13)], [])
+    moved = []
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda self, *columns: moved.append(columns) or self)
+    before = spark.conf.get(OPEN_FILES)
+    path = new_run_path(spark, "months")
+    write_monthly(rows, path)
+    assert not moved and spark.conf.get(OPEN_FILES) == before
+    assert read_monthly(spark, path).select("mes_operacao").distinct().count() == 12
+
+
 MONTHS = [
     operation(1, "1", "Alfa", "2024-01-10", 100, "2024-01-11"),
     operation(1, "1", "Alfa", "2024-01-10", 70, "2024-02-03"),  # corrected after the close
