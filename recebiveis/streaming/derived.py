@@ -58,8 +58,8 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_if_written(spark, path, full).filter(F.col("version") == F.lit(last)).drop("version")
 
 
-def changed_sums(table: CurrentStateTable, since: int, until: int, keys: list[str]) -> DataFrame:
-    """What the changed rows with a date add to each key's sums, or take away."""
+def signed_amounts(table: CurrentStateTable, since: int, until: int) -> DataFrame:
+    """What each changed row with a date adds to its groups' sums, or takes away."""
     rows = coerce_dates(table.changes(since, until)).filter(F.col("data").isNotNull())
     amounts = {
         "n_linhas": F.lit(1),
@@ -70,9 +70,8 @@ def changed_sums(table: CurrentStateTable, since: int, until: int, keys: list[st
         "n_prazo": F.col("prazo_medio").isNotNull().cast("int"),
     }
     kinds = dict(field.split(" ") for field in SUMS.split(", "))
-    sums = [F.coalesce(F.sum(amounts[name] * F.col("sinal")), F.lit(0)).cast(kinds[name]).alias(name) for name in SUM_COLUMNS]
-    changed = rows.groupBy(*keys).agg(*sums)
-    return changed.filter(" OR ".join(f"{name} != 0" for name in SUM_COLUMNS))
+    signed = [F.coalesce(amounts[name] * F.col("sinal"), F.lit(0)).cast(kinds[name]).alias(name) for name in SUM_COLUMNS]
+    return rows.select("cpf_cnpj_cedente", "cedente", "etapa", "data", *signed)
 
 
 def _followed(spark: SparkSession, path: str) -> int:
@@ -86,15 +85,18 @@ def summary_refresher(client_managers: DataFrame, aliases: DataFrame, path: str)
         spark, parts = table.spark, f"{path}_parts"
         bucket = F.pmod(F.xxhash64("cedente", "etapa"), F.lit(GROUP_BUCKETS)).cast("int")
         keys = ["cpf_cnpj_cedente", "cedente", "etapa", "data"]
-        new = changed_sums(table, _followed(spark, path), version, keys).filter("cedente IS NOT NULL AND etapa IS NOT NULL")
-        new = materialize(new.withColumn("bucket", bucket))
-        write_part(new, parts, version, "bucket")
+        amounts = signed_amounts(table, _followed(spark, path), version).filter("cedente IS NOT NULL AND etapa IS NOT NULL")
+        # Stored row by row, and read back from there: most groups have one change in a batch, so adding them up first saves nothing.
+        write_part(amounts.withColumn("bucket", bucket), parts, version, "bucket")
+        new = read_if_written(spark, parts, PARTS).filter(F.col("version") == version).drop("version")
         groups = new.select("cedente", "etapa", "bucket").distinct()
         touched = [row["bucket"] for row in groups.select("bucket").distinct().collect()]  # at most GROUP_BUCKETS values
 
         stored = read_if_written(spark, parts, PARTS).filter(F.col("bucket").isin(touched))
         stored = stored.join(F.broadcast(listed_versions(spark, path)), "version", "left_semi").select(new.columns)
-        dates = stored.unionByName(new).join(groups, ["cedente", "etapa", "bucket"], "left_semi").groupBy(*keys)
+        dates = stored.unionByName(new).join(groups, ["cedente", "etapa", "bucket"], "left_semi")
+        # Both groupings below keep the rows of a client and stage where this puts them.
+        dates = dates.repartition(*keys[:3]).groupBy(*keys)
         standing = dates.agg(*[F.sum(name).alias(name) for name in SUM_COLUMNS]).filter("n_linhas > 0")
         per_client = combine_partials(standing, keys[:3])
         joined = join_client_manager(per_client.drop("_complete"), normalize_managers(client_managers, aliases))
@@ -119,7 +121,8 @@ def totals_refresher(client_managers: DataFrame, aliases: DataFrame, entitlement
 
     def refresh(table: CurrentStateTable, version: int) -> None:
         spark, desks = table.spark, f"{path}_desks"
-        changed = changed_sums(table, _followed(spark, path), version, ["cpf_cnpj_cedente"])
+        amounts = signed_amounts(table, _followed(spark, path), version).groupBy("cpf_cnpj_cedente")
+        changed = amounts.agg(*[F.sum(name).alias(name) for name in SUM_COLUMNS])
         joined = join_client_manager(changed, normalize_managers(client_managers, aliases))
         new = materialize(joined.groupBy("gerente").agg(*[F.sum(name).alias(name) for name in SUM_COLUMNS]))
         write_part(new, desks, version)

@@ -81,8 +81,8 @@ class CurrentStateTable:
     def _write(self, rows: DataFrame, base: bool, version: int) -> None:
         placed = rows.withColumn("base", F.lit(base)).withColumn("version", F.lit(version).cast("long"))
         placed = placed.withColumn("bucket", self.bucket_of(F.col("id_operacao")))
-        # By range, so that a large bucket is written by several tasks and holds its ids in order.
-        ordered = placed.repartitionByRange("bucket", "id_operacao").sortWithinPartitions("bucket", "id_operacao")
+        # The rows stay in the tasks that found the latest of each id, so a large bucket is written by several.
+        ordered = placed.sortWithinPartitions("bucket", "id_operacao")
         ordered.write.mode("append").partitionBy("base", "version", "bucket").parquet(self.path)
 
     def merge(self, batch: DataFrame) -> int | None:
@@ -103,14 +103,19 @@ class CurrentStateTable:
     def changes(self, since: int, until: int) -> DataFrame:
         """What changed between two versions: new rows with ``sinal`` 1 and the rows they replace with -1.
 
-        A row delivered again appears with both signs, so it changes no sum.
+        Each id's row before and after is found in one grouping, so rows are moved once.
         """
         new = self._log().filter(~F.col("base") & (F.col("version") > since) & (F.col("version") <= until))
-        ids = new.select("id_operacao", "bucket").distinct()
-        touched = [row["bucket"] for row in ids.select("bucket").distinct().collect()]  # at most `buckets` values
-
-        def state(version: int) -> DataFrame:
-            rows = self._rows(version).filter(F.col("bucket").isin(touched)).join(ids, ["id_operacao", "bucket"], "left_semi")
-            return current_version(rows.select(*OPERATIONS.fieldNames()))
-
-        return state(until).withColumn("sinal", F.lit(1)).unionByName(state(since).withColumn("sinal", F.lit(-1)))
+        names = OPERATIONS.fieldNames()
+        if (since, until) == (0, 1):  # the first batch replaces nothing, and holds each id once
+            return new.select(*names, F.lit(1).alias("sinal"))
+        touched = [row["bucket"] for row in new.select("bucket").distinct().collect()]  # at most `buckets` values
+        old = self._rows(since).filter(F.col("bucket").isin(touched))
+        row = F.struct("carregado_em", *[name for name in names if name != "carregado_em"])
+        both = new.select(row.alias("row"), F.lit(True).alias("new")).unionByName(old.select(row.alias("row"), F.lit(False).alias("new")))
+        states = both.groupBy("row.id_operacao").agg(
+            F.max("row").alias("after"), F.max(F.when(~F.col("new"), F.col("row"))).alias("before"), F.bool_or("new").alias("new")
+        )
+        changed = states.filter(F.col("new") & ~F.col("after").eqNullSafe(F.col("before")))
+        signed = F.array(*[F.struct(F.col(name).alias("row"), F.lit(sign).alias("sinal")) for name, sign in (("after", 1), ("before", -1))])
+        return changed.select(F.inline(signed)).filter("row IS NOT NULL").select(*[f"row.{name}" for name in names], "sinal")

@@ -86,3 +86,11 @@ def test_compaction_keeps_the_state_and_leaves_older_rows_unread(spark, follow):
     assert current == {1: 7, 2: 7, **{load + 10: load for load in range(1, 8)}}
     assert follow.table._rows().count() == 8 + 3  # the base of version 6 and the batch after it
     assert summary(spark, follow) == {("A", "X", "PAGO", 7, 2 * sum(current.values()))}
+
+
+def test_changes_leave_out_rows_that_stay_as_they_are(spark, follow):
+    first = [operation(1, "A", 5, 10, 1), operation(2, "B", 6, 1, 1)]
+    follow(first)
+    follow([*first, operation(1, "A", 5, 12, 2)])
+    changes = follow.table.changes(1, 2).select("id_operacao", "valor_bruto", "sinal").collect()
+    assert sorted(map(tuple, changes)) == [(1, Decimal(10), -1), (1, Decimal(12), 1)]
