@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from recebiveis.operators.pushdown import eager_partials
 from recebiveis.operators.prepare import working_rows
 from recebiveis.plans import requests as plans
 from recebiveis.plans.request_cells import asked_cells
+from recebiveis.plans.request_counts import block_counts
 from recebiveis.plans.request_exports import request_details
 from recebiveis.sources.schemas import CLIENT_MANAGERS, ENTITLEMENTS, MANAGER_ALIASES, OPERATIONS, REPORT_REQUESTS
 from tests.conftest import assert_same_rows
@@ -87,3 +91,41 @@ def test_an_export_takes_its_first_rows_from_all_parts_of_its_period(spark):
     rows, requests, users, kept = spread(spark)
     lines = request_details(requests, users, rows, shown=15).orderBy("linha").collect()
     assert [line["cedente"] for line in lines] == [f"C{at:03d}" for at in kept[:15]] + ["TOTAL"]
+
+
+def test_only_counts_leave_a_block_of_clients(spark):
+    rows, requests, users, kept = spread(spark)
+    resolved = plans.resolved_requests(requests, users)
+    found = block_counts(resolved, plans.visible_managers(), rows.withColumn("dia", F.to_date("data"))).collect()
+    assert len(found) <= int(spark.conf.get("spark.sql.shuffle.partitions"))  # not one row for each of 408 clients
+    assert sum(row["n_clients"] for row in found) == len(kept)
+
+
+def test_clients_and_lines_are_counted_once_however_often_they_appear(spark):
+    pick = random.Random(5)
+    clients, managers, stages = ["A", "B", "C", "D", "E", None], ["SUL", "NORTE", "LESTE", None], ["PAGO", "ABERTO", "CANCELADO", None]
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(at) for at in range(40)] + [None] * 4
+    rows = [tuple(map(pick.choice, (clients, managers, stages, days))) for _ in range(120)]
+    some = lambda values: pick.choices([*values[:-1], "missing"], k=pick.choice([0, 0, 1, 3]))
+    asked = []
+    for number in range(150):
+        low, high = (pick.choice([None, pick.choice(days[:40]).date()]) for _ in range(2))
+        asked.append((number, pick.choice(["ana", "rui", "eva"]), DAY, low, high, some(clients), some(managers), some(stages)))
+
+    def keeps(ask, row):
+        _, user, _, low, high, *chosen = ask
+        if low and high:
+            in_period = row[3] is not None and low <= row[3].date() <= high
+        else:
+            in_period = bool(low or high or row[3])
+        return in_period and all(not values or value in values for values, value in zip(chosen, row)) and (
+            user == "ana" or row[1] == {"rui": "SUL", "eva": "SEM_GRUPO"}[user]
+        )
+
+    expected = []
+    for ask in asked:
+        kept = [row for row in rows if keeps(ask, row)]
+        expected.append((ask[0], len({row[:3] for row in kept if None not in row[:3]}), len({row[0] for row in kept} - {None})))
+    table = spark.createDataFrame(rows, "cedente string, gerente string, etapa string, data timestamp_ntz")
+    _, _, _, requests, users = frames(spark, [operation(1, "A", 1)], asked)
+    assert_same_rows(plans.request_counts(requests, users, table).collect(), expected)
