@@ -60,6 +60,22 @@ def test_equal_requests_each_get_the_result(spark):
     assert_same_rows(lines.collect(), [(1, 3), (2, 3), (3, 2)])
 
 
+def test_no_request_stores_lines_before_they_are_finished(spark, monkeypatch):
+    stored, store = [], plans.materialize
+
+    def counted(table):
+        stored.append(table.count())
+        return store(table)
+
+    monkeypatch.setattr(plans, "materialize", counted)
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    asked = [(number, "ana", DAY, first, last + dt.timedelta(number), [], [], []) for number in range(30)]
+    ops, dims, aliases, requests, users = frames(spark, [operation(at, f"C{at}", at) for at in range(40)], asked)
+    lines = plans.request_lines(requests, users, daily=eager_partials(ops, dims, aliases, KEYS))
+    assert lines.count() == 30 * (40 + 1)
+    assert max(stored) <= 40  # the operations, not a row for each request and client
+
+
 def test_changes_count_rows_loaded_after_the_last_request(spark):
     operations = [operation(1, "C1", 5), operation(51, "C1", 7, days=2), operation(2, "C2", 9), operation(52, "C2", 4, days=1)]
     asked = [request(1, "ana", days=-9), request(2, "ana"), request(3, "rui", days=2), request(4, "eva")]
