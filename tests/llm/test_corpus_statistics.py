@@ -6,10 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from recebiveis.llm.collocations import collocations, frequent_phrases
+from recebiveis.llm.collocations import BUCKETS, NEVER, collocations, count_scan, frequent_phrases, packed, unpacked
 from recebiveis.llm.sharding import ROW_BYTES, with_shards, write_shards
 from recebiveis.llm.source_divergence import Vocabulary, divergence_report, source_distances
 from recebiveis.session import new_run_path
@@ -159,3 +160,23 @@ def test_empty_tables_give_empty_results(spark, nothing):
     assert write_shards(nothing, new_run_path(spark, "shards"), 4).count() == 0
     assert divergence_report(nothing).count() == 0
     assert collocations(nothing).count() == 0
+
+
+def test_rare_phrases_are_counted_in_blocks(spark):
+    text = " ".join(f"w{at}" for at in range(20_000))
+    docs = spark.createDataFrame([("en", text)], "lang string, text string").coalesce(1)
+    blocks = count_scan(docs, np.full(64, NEVER, dtype=np.uint8), 0, 3).toArrow()
+    assert blocks.num_rows <= BUCKETS + 1  # not a row for each word
+    key, n = unpacked(blocks.filter(pc.is_null(blocks.column("lang"))))
+    assert len(np.unique(key)) == 20_000 and n.tolist() == [1] * 20_000
+
+
+def test_blocks_give_back_their_counts():
+    pick = np.random.RandomState(3)
+    key = np.unique(np.concatenate([pick.randint(0, 2**63, 5000).astype(np.uint64) * np.uint64(2), np.array([0, 2**64 - 1], np.uint64)]))
+    n = pick.randint(2, 2**31, len(key))
+    for counts in (n, None):
+        found = unpacked(packed(key, counts, False))
+        assert (found[0] == key).all() and (found[1] == (1 if counts is None else n)).all()
+    shortened, _ = unpacked(packed(key, n, False).drop_columns(["rest"]))
+    assert (shortened == key >> np.uint64(32) << np.uint64(32)).all()
