@@ -116,6 +116,14 @@ def test_blocks_and_tiles_do_not_change_distances(docs):
     assert Counter(map(tuple, source_distances(vocabulary, block_terms=3, tile_sources=2).collect())) == whole
 
 
+def test_every_kept_term_has_one_id_and_one_first_row(docs):
+    uses = Vocabulary(docs).uses.collect()
+    ids = {(row["lang"], row["term"], row["at"]) for row in uses}
+    assert ids
+    assert len(ids) == len({(lang, term) for lang, term, _ in ids}) == len({at for *_, at in ids})
+    assert Counter((row["lang"], row["term"]) for row in uses if row["first"]) == Counter((lang, term) for lang, term, _ in ids)
+
+
 def phrases_of(rows) -> dict[str, Counter]:
     counts = defaultdict(Counter)
     for _, text, lang, *_ in rows:
