@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from recebiveis.llm.collocations import BUCKETS, NEVER, collocations, count_scan, frequent_phrases, packed, unpacked
+from recebiveis.llm.collocations import AT_THE_END, BUCKETS, NEVER, SCANS, collocations, count_scan, frequent_phrases, packed, unpacked
 from recebiveis.llm.sharding import ROW_BYTES, with_shards, write_shards
 from recebiveis.llm.source_divergence import Vocabulary, divergence_report, source_distances
 from recebiveis.session import new_run_path
@@ -179,6 +179,14 @@ def test_rare_phrases_are_counted_in_blocks(spark):
     assert len(np.unique(key)) == 20_000 and n.tolist() == [1] * 20_000
 
 
+def test_counts_tell_until_when_they_are_looked_at(spark):
+    docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
+    reached = np.full(64, NEVER, dtype=np.uint8)
+    for start, max_words, until in ((0, 3, SCANS - 1), (0, 1, AT_THE_END)):
+        blocks = count_scan(docs, reached, start, max_words).filter("lang is null")
+        assert {row["until"] for row in blocks.collect()} == {until}
+
+
 def test_blocks_give_back_their_counts():
     pick = np.random.RandomState(3)
     key = np.unique(np.concatenate([pick.randint(0, 2**63, 5000).astype(np.uint64) * np.uint64(2), np.array([0, 2**64 - 1], np.uint64)]))
